@@ -105,11 +105,20 @@ def cluster_centroids_unscaled(spark: SparkSession, tables_dir: str, model_id: i
 
 
 def score_clean_rows(clean: DataFrame, model: CentroidModel) -> DataFrame:
-    """Clean rows scaled with the model's scaler and assigned to its nearest centroid."""
+    """Clean rows scaled with the model's scaler and assigned to its nearest centroid.
+
+    Each nutrient is scaled with the scaler entry of the same feature name;
+    the vector compared with the centroids follows the scaler's positions.
+    """
     scaler = model.scaler
-    zs = scaler.z_columns(C.NUTRIENTS)
-    scored = clean.select("code", *[z.alias(n) for z, n in zip(zs, Z_NAMES)], *C.NUTRIENTS)
-    best = model.nearest(F.array(*[F.col(n) for n in Z_NAMES])).alias("_best")
+    position = {f: i for i, f in enumerate(scaler.features)}
+    missing = [c for c in C.NUTRIENTS if c not in position]
+    if missing or len(position) != len(C.NUTRIENTS):
+        raise ValueError(f"saved scaler features {list(scaler.features)} do not match {list(C.NUTRIENTS)}")
+    z_name = dict(zip(C.NUTRIENTS, Z_NAMES))
+    scored = clean.select("code", *[scaler.z(position[c], F.col(c)).alias(z_name[c]) for c in C.NUTRIENTS],
+                          *C.NUTRIENTS)
+    best = model.nearest(F.array(*[F.col(z_name[f]) for f in scaler.features])).alias("_best")
     return scored.select("*", best).select("code", *Z_NAMES, *C.NUTRIENTS,
                                            F.col("_best.cluster").alias("cluster"),
                                            F.col("_best.distance").alias("distance"))
