@@ -64,18 +64,23 @@ def word_counts(df: DataFrame, text_col: str = "text", by=()) -> DataFrame:
 def token_totals(df: DataFrame, text_col: str = "text") -> DataFrame:
     """One row: non-null texts, lines, token occurrences and distinct tokens.
 
-    Computed from one exploded token stream: the first token of each text
-    carries that text's line count, so a single aggregate (with one distinct
-    count, planned as a two-level aggregation) gives all four numbers.
+    Texts, lines and tokens come from array sizes per text, with no explode;
+    distinct tokens from the exploded token stream.  The two one-row
+    aggregates are merged through a union and a final ``max``, so the plan is
+    a single job with no join.
     """
     t = F.col(text_col)
-    exploded = (df.where(t.isNotNull())
-                .select(F.size(lines_of(t)).alias("n_lines"), F.posexplode(tokens_of(t)).alias("pos", "word")))
-    first = F.col("pos") == F.lit(0)
-    return exploded.agg(F.count_if(first).alias("texts"),
-                        F.coalesce(F.sum(F.when(first, F.col("n_lines"))), F.lit(0)).cast("bigint").alias("lines"),
-                        F.count(F.lit(1)).alias("tokens"),
-                        F.countDistinct("word").alias("distinct_tokens"))
+    texts = df.where(t.isNotNull())
+    none = F.lit(None).cast("bigint")
+    sizes = texts.agg(F.count(F.lit(1)).alias("texts"),
+                      F.coalesce(F.sum(F.size(lines_of(t))), F.lit(0)).cast("bigint").alias("lines"),
+                      F.coalesce(F.sum(F.size(tokens_of(t))), F.lit(0)).cast("bigint").alias("tokens"),
+                      none.alias("distinct_tokens"))
+    distinct = tokens(df, text_col).agg(none.alias("texts"), none.alias("lines"), none.alias("tokens"),
+                                        F.countDistinct("word").alias("distinct_tokens"))
+    merged = sizes.unionByName(distinct)
+    return merged.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c)
+                        for c in ("texts", "lines", "tokens", "distinct_tokens")])
 
 
 def top_words(counts: DataFrame, group: str, n: int) -> DataFrame:
