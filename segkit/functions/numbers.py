@@ -26,8 +26,6 @@ DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # A whole cell that counts as a number (after trimming).
 NUMBER_PATTERN = r"(?i)^[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|infinity)$"
 
-_NAN_PATTERN = r"(?i)^[+-]?nan$"
-
 
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -54,11 +52,12 @@ def parse_number(c: Column | str, dtype: str = "float") -> Column:
 
     Number text is converted directly to the target precision, so single
     precision is one correctly rounded step (``100.000001`` becomes 100).
+    Spark's cast reads every digit form and every NaN / Infinity spelling of
+    the rule except a signed NaN, which is the one case the cast leaves null.
     Cells that are not numbers give null; the expression never fails.
     """
     t = trimmed(c)
-    special_nan = F.lit(float("nan")).cast(dtype)
-    value = F.when(t.rlike(_NAN_PATTERN), special_nan).otherwise(t.try_cast(dtype))
+    value = F.coalesce(t.try_cast(dtype), F.lit(float("nan")).cast(dtype))
     return F.when(F.coalesce(t.rlike(NUMBER_PATTERN), F.lit(False)), value)
 
 

@@ -45,6 +45,19 @@ def parse_columns(df: DataFrame, columns: Sequence[str] = NUTRIENTS, keys: Seque
     return df.select(*keys, *[parse_number(c, dtype).alias(c) for c in columns])
 
 
+def evaluated_once(df: DataFrame, keep: Sequence[str], derived: Mapping[str, Column]) -> DataFrame:
+    """``keep`` columns plus ``derived`` ones, computed exactly once per row.
+
+    Catalyst inlines a projected expression into every later filter or
+    aggregate that reads it, so a parse used by a range check would run once
+    per comparison.  Producing the derived values with ``inline`` of a
+    one-element array makes them generator output, which later operators read
+    as plain columns; the whole chain stays in one generated-code stage.
+    """
+    cells = F.struct(*[expr.alias(name) for name, expr in derived.items()])
+    return df.select(*keep, F.inline(F.array(cells)))
+
+
 def mask_out_of_range(df: DataFrame, ranges: Mapping[str, tuple[float, float]] = NUTRIENT_RANGES) -> DataFrame:
     """Null every value outside its inclusive range (NaN and infinities included).
 
@@ -75,30 +88,38 @@ def clean_rows(raw: DataFrame, columns: Sequence[str] = NUTRIENTS,
     after rounding to single precision, so ``100.000001`` is kept as 100.
     """
     ranges = NUTRIENT_RANGES if ranges is None else ranges
-    return parse_columns(raw, columns, keys).where(clean_condition(columns, ranges))
+    typed = evaluated_once(raw, keys, {c: parse_number(c) for c in columns})
+    return typed.where(clean_condition(columns, ranges))
+
+
+def _cell_flags(columns: Sequence[str]) -> dict[str, Column]:
+    """Per column: blank flag, number flag and single-precision value, for :func:`evaluated_once`."""
+    out = {}
+    for c in columns:
+        out[f"_blank_{c}"] = is_blank(c)
+        out[f"_number_{c}"] = is_number_text(c)
+        out[f"_value_{c}"] = parse_number(c)
+    return out
 
 
 def quarantine_reason(columns: Sequence[str] = NUTRIENTS,
                       ranges: Mapping[str, tuple[float, float]] | None = None) -> Column:
-    """First reason a raw row fails cleaning, or null when it is clean.
+    """First reason a row of :func:`_cell_flags` columns fails cleaning, or null when it is clean.
 
     Order: all cells empty, some empty, a non-empty cell is not a number,
     a NaN, a value outside its range.
     """
     ranges = NUTRIENT_RANGES if ranges is None else ranges
-    blanks = [is_blank(c) for c in columns]
-    values = {c: parse_number(c) for c in columns}
     all_blank = F.lit(True)
     any_blank = F.lit(False)
-    for b in blanks:
-        all_blank = all_blank & b
-        any_blank = any_blank | b
     any_unparseable = F.lit(False)
     any_nan = F.lit(False)
     any_out = F.lit(False)
     for c in columns:
-        v = values[c]
-        any_unparseable = any_unparseable | ~is_number_text(c)
+        b, v = F.col(f"_blank_{c}"), F.col(f"_value_{c}")
+        all_blank = all_blank & b
+        any_blank = any_blank | b
+        any_unparseable = any_unparseable | ~F.col(f"_number_{c}")
         any_nan = any_nan | F.isnan(v)
         if c in ranges:
             lo, hi = ranges[c]
@@ -114,8 +135,8 @@ def quarantine_rows(raw: DataFrame, columns: Sequence[str] = NUTRIENTS,
                     ranges: Mapping[str, tuple[float, float]] | None = None,
                     keys: Sequence[str] = ("code",)) -> DataFrame:
     """Every raw row cleaning drops, with its cells as read and the first failing reason."""
-    reason = quarantine_reason(columns, ranges)
-    return (raw.select(*keys, *columns, reason.alias("reason"))
+    flagged = evaluated_once(raw, [*keys, *columns], _cell_flags(columns))
+    return (flagged.select(*keys, *columns, quarantine_reason(columns, ranges).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 
@@ -126,62 +147,54 @@ def stage_counts(raw: DataFrame, columns: Sequence[str] = NUTRIENTS,
     A single global aggregate with partial aggregation per task; only one
     row per task crosses the shuffle.
     """
-    return raw.agg(*stage_count_columns(columns, ranges))
+    return stage_flags(raw, columns, ranges).agg(*stage_count_columns())
 
 
-def stage_count_columns(columns: Sequence[str] = NUTRIENTS,
-                        ranges: Mapping[str, tuple[float, float]] | None = None) -> list[Column]:
-    """Aggregate expressions of :func:`stage_counts`, reusable in streaming."""
+def stage_flags(raw: DataFrame, columns: Sequence[str] = NUTRIENTS,
+                ranges: Mapping[str, tuple[float, float]] | None = None) -> DataFrame:
+    """Per raw row, whether it has any cell, is complete and is clean (each cell parsed once)."""
     ranges = NUTRIENT_RANGES if ranges is None else ranges
     any_present = F.lit(False)
-    complete = F.lit(True)
     for c in columns:
         any_present = any_present | F.col(c).isNotNull()
-        v = parse_number(c)
-        complete = complete & v.isNotNull() & ~F.isnan(v)
-    clean = complete & clean_condition_on_text(columns, ranges)
+    typed = evaluated_once(raw, [], {"_any": any_present, **{c: parse_number(c) for c in columns}})
+    complete = F.lit(True)
+    for c in columns:
+        complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    return typed.select(F.col("_any").alias("any_present"), complete.alias("complete"),
+                        (complete & clean_condition(columns, ranges)).alias("clean"))
+
+
+def stage_count_columns() -> list[Column]:
+    """Aggregate expressions over :func:`stage_flags` rows, reusable in streaming."""
     return [
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(any_present).alias("any_present_rows"),
-        F.count_if(complete).alias("complete_rows"),
-        F.count_if(clean).alias("clean_rows"),
+        F.count_if("any_present").alias("any_present_rows"),
+        F.count_if("complete").alias("complete_rows"),
+        F.count_if("clean").alias("clean_rows"),
     ]
 
 
-def clean_condition_on_text(columns: Sequence[str], ranges: Mapping[str, tuple[float, float]]) -> Column:
-    """:func:`clean_condition` evaluated directly on the raw text columns."""
-    cond = F.lit(True)
-    for c in columns:
-        v = parse_number(c)
-        if c in ranges:
-            lo, hi = ranges[c]
-            cond = cond & F.coalesce(in_range(v, lo, hi), F.lit(False))
-        else:
-            cond = cond & v.isNotNull() & ~F.isnan(v)
-    return cond
-
-
 def completeness(raw: DataFrame, ranges: Mapping[str, tuple[float, float]] = PROFILE_RANGES) -> DataFrame:
     """Per column, how many cells are empty, unparseable, NaN, out of range or valid.
 
-    Computed as one global aggregate of 5 x columns counters (one row leaves
-    each task), then reshaped into one row per column with ``stack``.
+    Each cell is parsed once; one global aggregate of 5 x columns counters
+    (one row leaves each task) is reshaped into one row per column with ``stack``.
     """
+    flags = evaluated_once(raw, [], _cell_flags(list(ranges)))
     aggs = []
     for c, (lo, hi) in ranges.items():
-        v = parse_number(c)
-        blank = is_blank(c)
-        number = is_number_text(c)
+        v, blank, number = F.col(f"_value_{c}"), F.col(f"_blank_{c}"), F.col(f"_number_{c}")
         nan = number & F.isnan(v)
-        out = number & ~F.isnan(v) & ((v < F.lit(lo)) | (v > F.lit(hi)))
+        inside = (v >= F.lit(lo)) & (v <= F.lit(hi))
         aggs += [
             F.count_if(blank).alias(f"{c}__empty"),
             F.count_if(~blank & ~number).alias(f"{c}__unparseable"),
             F.count_if(nan).alias(f"{c}__nan"),
-            F.count_if(out).alias(f"{c}__out"),
-            F.count_if(number & ~F.isnan(v) & (v >= F.lit(lo)) & (v <= F.lit(hi))).alias(f"{c}__valid"),
+            F.count_if(number & ~F.isnan(v) & ~inside).alias(f"{c}__out"),
+            F.count_if(number & ~F.isnan(v) & inside).alias(f"{c}__valid"),
         ]
-    wide = raw.agg(*aggs)
+    wide = flags.agg(*aggs)
     parts = ", ".join(
         f"'{c}', `{c}__empty`, `{c}__unparseable`, `{c}__nan`, `{c}__out`, `{c}__valid`" for c in ranges)
     return wide.selectExpr(

@@ -84,7 +84,7 @@ def cluster_count_stream(stream: DataFrame, model: CentroidModel) -> DataFrame:
 
 
 def stage_count_stream(stream: DataFrame) -> DataFrame:
-    return stream.agg(*C.stage_count_columns())
+    return C.stage_flags(stream).agg(*C.stage_count_columns())
 
 
 def word_count_stream(stream: DataFrame) -> DataFrame:
