@@ -250,8 +250,9 @@ def kernel_density(long: DataFrame, spark: SparkSession, points: int = 200) -> D
     """Gaussian kernel density on ``points`` evenly spaced points from min to max of each column.
 
     Bandwidth is Scott's rule, ``s n^(-1/5)``.  Equal values are grouped first
-    (a shuffle of distinct values only), then each distinct value adds its
-    weighted kernel to every grid point; per-task partial sums over
+    (a shuffle of distinct values only), then each distinct value is paired
+    with every grid point by ``explode`` and adds its weighted kernel there;
+    the arithmetic stays in generated code, and per-task partial sums over
     ``(column, point)`` are all that cross the final shuffle.  Columns with
     fewer than two values or zero deviation get no curve.
     """
@@ -270,9 +271,8 @@ def kernel_density(long: DataFrame, spark: SparkSession, points: int = 200) -> D
     def grid_x(j: Column) -> Column:
         return F.when(j == F.lit(points - 1), last).otherwise(first + j * st)
 
-    contrib = F.transform(F.sequence(F.lit(0), F.lit(points - 1)),
-                          lambda j: F.col("w") * F.exp(-0.5 * F.pow((grid_x(j) - F.col("value")) / h, 2)))
-    sums = (grouped.select("column", F.posexplode(contrib).alias("point", "k"))
-            .groupBy("column", "point").agg(F.sum("k").alias("s")))
+    grid = grouped.select("column", "value", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    kernel = F.col("w") * F.exp(F.lit(-0.5) * F.pow((grid_x(F.col("point")) - F.col("value")) / h, 2))
+    sums = grid.groupBy("column", "point").agg(F.sum(kernel).alias("s"))
     return sums.select("column", F.col("point").cast("int").alias("point"),
                        grid_x(F.col("point")).alias("x"), (F.col("s") * _by_column(norm)).alias("density"))

@@ -21,6 +21,12 @@ from segkit.streaming import jobs as S
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table as a file stream.
+
+    A file stream source needs a folder or a glob pattern; writing the last
+    character of the table path as a one-character class (``.parque[t]``)
+    makes it a pattern that matches exactly that table, file or folder.
+    """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
     return S.read_file_stream(spark, path[:-1] + "[" + path[-1] + "]", schema)
