@@ -2,23 +2,28 @@
 
 Jobs that cut lineage or keep streaming progress write under the shared
 folder the cluster names in ``spark.checkpoint.dir``.  The setting is read
-from the running session; jobs never pick a machine-local folder themselves.
+from the running session.  Only a local-mode session without the setting
+(a single machine, as in tests) gets a folder of its own; on a cluster a
+missing setting is an error, never a machine-local fallback.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; an error when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of this session."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that keep state need a shared folder")
+        root = tempfile.mkdtemp(prefix="segkit-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
