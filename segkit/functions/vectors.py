@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from segkit.functions.numbers import DECIMAL_PATTERN
 
 # Piece of vector text that decodes: a decimal or exponent number, or the JVM's NaN/Infinity spelling.
-VECTOR_PIECE_PATTERN = rf"^(?:{DECIMAL_PATTERN}|[+-]?(?:NaN|Infinity))$"
+VECTOR_PIECE = rf"(?:{DECIMAL_PATTERN}|[+-]?(?:NaN|Infinity))"
+
+# Whole vector text: one or more pieces joined by single commas.
+VECTOR_TEXT_PATTERN = rf"^{VECTOR_PIECE}(?:,{VECTOR_PIECE})*$"
 
 
 def assemble(columns: Sequence[str]) -> Column:
@@ -38,11 +41,10 @@ def decode_vector(text: Column, context: str = "vector text") -> Column:
     A piece that is not a number, an empty piece included, stops the job with
     an error naming ``context``; bad data is never turned into a silent null.
     """
-    pieces = F.split(text, ",", -1)
-    bad = F.exists(pieces, lambda p: ~p.rlike(VECTOR_PIECE_PATTERN))
-    values = F.transform(pieces, lambda p: p.cast("double"))
+    values = F.split(text, ",", -1).cast("array<double>")
     return (F.when(text.isNull() | (text == F.lit("")), F.lit(None).cast("array<double>"))
-            .when(bad, F.raise_error(F.concat(F.lit(f"{context}: not a number list: "), text)))
+            .when(~text.rlike(VECTOR_TEXT_PATTERN),
+                  F.raise_error(F.concat(F.lit(f"{context}: not a number list: "), text)))
             .otherwise(values))
 
 

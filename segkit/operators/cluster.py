@@ -117,15 +117,20 @@ def _collect_summary(df: DataFrame, vec_col: str, model: CentroidModel) -> dict[
 def lloyd_rounds(df: DataFrame, vec_col: str, start: CentroidModel, rounds: int) -> CentroidModel:
     """Exactly ``rounds`` assign-and-average rounds from ``start``; an empty cluster stays put.
 
-    The returned model carries the rows assigned in the last round.
+    The vectors are persisted (memory, spilling to disk) while the rounds
+    rescan them.  The returned model carries the rows assigned in the last round.
     """
     model = CentroidModel(list(start.ids), [list(c) for c in start.centers], start.model_id)
     counts = {i: 0 for i in model.ids}
-    for _ in range(rounds):
-        summary = _collect_summary(df, vec_col, model)
-        counts = {i: summary.get(i, {"rows": 0})["rows"] for i in model.ids}
-        model = CentroidModel(model.ids, [summary[i]["mean"] if i in summary else c
-                                          for i, c in zip(model.ids, model.centers)], model.model_id)
+    vectors = df.select(vec_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(rounds):
+            summary = _collect_summary(vectors, vec_col, model)
+            counts = {i: summary.get(i, {"rows": 0})["rows"] for i in model.ids}
+            model = CentroidModel(model.ids, [summary[i]["mean"] if i in summary else c
+                                              for i, c in zip(model.ids, model.centers)], model.model_id)
+    finally:
+        vectors.unpersist()
     model.rows = [counts[i] for i in model.ids]
     return model
 
