@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII white space removed around a cell before it is judged.
+# ASCII white space removed around a cell before it is classified.
 WHITESPACE = " \t\n\r\f\u000b"
 
 # Decimal or exponent number, optionally signed; ASCII digits only.

@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, for the jobs whose result SQL can state.
+"""Expected-result SQL, in DuckDB's dialect, for the jobs whose result SQL can state.
 
 Each constant computes one job's result over the same tables, registered as
 views under their table names.  Tests run both and compare; the SQL is a

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from segkit.operators import clean as C
 from segkit.plans.cleaning import standardize_clean
 
-# (code, fat, carbohydrates, proteins) cells as they arrive in the export, expected outcome.
+# Export rows made up for the test: (code, fat, carbohydrates, proteins) cells, odd spellings included.
 RAW = [
     ("p01", "0", "0", "0"),
     ("p02", "0.1", "10", "1"),

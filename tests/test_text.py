@@ -49,7 +49,7 @@ def _df(spark):
     return spark.createDataFrame(TEXTS, "text_id bigint, lang string, text string")
 
 
-def test_reference_example(spark):
+def test_three_word_example(spark):
     df = spark.createDataFrame([(1, "Hello Spark Hello World")], "text_id bigint, text string")
     assert {r["word"]: r["count"] for r in X.word_counts(df).collect()} == {"Hello": 2, "Spark": 1, "World": 1}
 
