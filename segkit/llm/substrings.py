@@ -130,7 +130,7 @@ def _claims(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     k, c, d = key[order], check[order], doc[order]
     new = np.append(True, (k[1:] != k[:-1]) | (c[1:] != c[:-1]))
     smallest = d[np.flatnonzero(new)][np.cumsum(new) - 1]
-    open_ = order[d == smallest]
+    open_ = np.sort(order[d == smallest])  # document by document: what a shuffle writes then compresses well
     late = np.sort(order[d > smallest])
     run = np.append(True, (np.diff(late) != 1) | (np.diff(at[late]) != 1) | (np.diff(doc[late]) != 0)
                     | (np.diff(text[late]) != 0)) if len(late) else np.zeros(0, bool)
