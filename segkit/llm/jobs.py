@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segkit.llm import credentials, language, mixture, substrings, warc
+from segkit.llm import credentials, language, lines, mixture, substrings, warc
 from segkit.session import scratch_path
 from segkit.sources.tables import read_table
 
@@ -57,3 +57,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(credentials.spans_text(strong), 256).alias("base_sha256"),
                         credentials.spans_text(F.col("spans")).alias("spans"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document, or the same one, holds already."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.remove_repeated_lines(docs, scratch_path(spark, "lines"))
