@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segkit.llm import credentials, language, lines, mixture, substrings, warc
+from segkit.llm import contamination, credentials, language, lines, mixture, substrings, warc
 from segkit.session import scratch_path
 from segkit.sources.tables import read_table
 
@@ -63,3 +63,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document without the lines that an earlier document, or the same one, holds already."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return lines.remove_repeated_lines(docs, scratch_path(spark, "lines"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, with the place and the similarity of each."""
+    return contamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
