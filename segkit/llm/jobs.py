@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segkit.llm import contamination, credentials, language, lines, mixture, substrings, warc
+from segkit.llm import contamination, credentials, language, lines, mixture, neardup, substrings, warc
 from segkit.session import scratch_path
 from segkit.sources.tables import read_table
 
@@ -68,3 +68,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that stand in documents, with the place and the similarity of each."""
     return contamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-copies of every document, named by its smallest doc_id."""
+    return neardup.near_copies(read_table(spark, tables_dir, "documents"))
