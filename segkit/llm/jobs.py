@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segkit.llm import contamination, credentials, language, lines, mixture, neardup, substrings, warc
+from segkit.llm import contamination, credentials, language, lines, mixture, nearest, neardup, substrings, warc
 from segkit.session import scratch_path
 from segkit.sources.tables import read_table
 
@@ -73,3 +73,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-copies of every document, named by its smallest doc_id."""
     return neardup.near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    return nearest.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
