@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segkit.llm import contamination, credentials, language, lines, mixture, nearest, neardup, substrings, warc
+from segkit.llm import contamination, credentials, language, lines, mixture, nearest, neardup, pseudolikelihood, substrings, warc
 from segkit.session import scratch_path
 from segkit.sources.tables import read_table
 
@@ -78,3 +78,9 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding."""
     return nearest.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each document's words fit their neighbours, by a network trained on all documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudolikelihood.score(docs, pseudolikelihood.fit(docs))
