@@ -53,10 +53,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, r
 
     ``docs`` needs doc_id and text, ``items`` item_id and text; other columns are
     not read.  Returns doc_id, item_id, first_word (where the window starts, from
-    0), n_shingles and similarity, one row for each document and item at the most
+    0), n_shingles, similarity and text_hash (of the document's text), one row for each document and item at the most
     similar window of ``min_similarity`` or more.  Case and punctuation do not
     count.  Texts of fewer than five words, empty and null ones match nothing.
-    Documents that share an id are searched apart and reported once.
+    Rows that share an id but not the text are searched and reported apart.
     """
     tests = (items.select("item_id", _shingles(F.col("text").cast("string")).alias("item")).where(F.size("item") > 0)
              .dropDuplicates().withColumn("length", F.size("item")).checkpoint())
@@ -71,10 +71,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, r
               .groupBy(F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark"))
               .agg(F.collect_set(F.struct("first_word", "length")).alias("starts")))
     windows = (texts.join(starts, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("mark") == F.col("_mark")))
-               .select("doc_id", _shingles(F.col("text")).alias("all"), "starts")
-               .select("doc_id", "all", F.explode("starts").alias("s"))
-               .select("doc_id", "s.*", F.slice("all", F.col("s.first_word") + 1, F.col("s.length")).alias("window")))
-    blocks = windows.select("doc_id", "first_word", "length", _weighted(F.col("window")).alias("window"),
+               .select("doc_id", "mark", _shingles(F.col("text")).alias("all"), "starts")
+               .select("doc_id", "mark", "all", F.explode("starts").alias("s"))
+               .select("doc_id", "mark", "s.*", F.slice("all", F.col("s.first_word") + 1, F.col("s.length")).alias("window")))
+    blocks = windows.select("doc_id", "mark", "first_word", "length", _weighted(F.col("window")).alias("window"),
                             _fingerprint(F.col("window")).alias("print")).withColumn("b", F.explode(_blocks(F.col("print"), radius)))
     against = (tests.select("item_id", "length", _weighted(F.col("item")).alias("item"), _fingerprint(F.col("item")).alias("item_print"))
                .withColumn("b", F.explode(_blocks(F.col("item_print"), radius))))
@@ -83,6 +83,6 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, r
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
             .withColumn("similarity", common / (F.size("window") + F.size("item") - common))
             .where(F.col("similarity") >= min_similarity)
-            .groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("first_word"), "length")).alias("best"))
+            .groupBy("doc_id", "mark", "item_id").agg(F.max(F.struct("similarity", -F.col("first_word"), "length")).alias("best"))
             .select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), F.col("best.length").alias("n_shingles"),
-                    "best.similarity"))
+                    "best.similarity", F.col("mark").alias("text_hash")))

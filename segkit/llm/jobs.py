@@ -67,12 +67,12 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that stand in documents, with the place and the similarity of each."""
-    return contamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return contamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")).drop("text_hash")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-copies of every document, named by its smallest doc_id."""
-    return neardup.near_copies(read_table(spark, tables_dir, "documents"))
+    return neardup.near_copies(read_table(spark, tables_dir, "documents")).select("doc_id", "group_id")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

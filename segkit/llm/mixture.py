@@ -49,12 +49,13 @@ def source_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
             .drop("_limit", "_full_at", "_level", "_weight"))
 
 
-def mix(docs: DataFrame, share: float = 1.5, most: int = 2, weights: tuple[int, ...] = (3, 1, 2)) -> DataFrame:
+def mix(docs: DataFrame, share: float = 1.5, most: int = 2, weights: tuple[int, ...] = (3, 1, 2),
+        carry: bool = False) -> DataFrame:
     """How many words of each document the mixture takes, in the order of the mixture.
 
-    ``docs`` needs doc_id, source and text; other columns are not read.  Sources,
-    sorted by code point with null last, get the ``weights`` in turn.  Returns one
-    row per input row: doc_id, source, size (words), source_size, target (words
+    ``docs`` needs doc_id, source and text; other columns are not read, unless
+    ``carry`` asks for the whole row in a column ``document``.  Sources, sorted by
+    code point with null last, get the ``weights`` in turn.  Returns one row per input row: doc_id, source, size (words), source_size, target (words
     wanted of the source), taken (words taken, repeats counted) and finish (the
     virtual time at which the document's first turn ends).  The targets add up to
     the budget, so the budget is used up at virtual time 1.  A source is queued up
@@ -62,10 +63,11 @@ def mix(docs: DataFrame, share: float = 1.5, most: int = 2, weights: tuple[int,
     size.  Null and empty texts have size 0 and give nothing.  The order depends on
     ids and texts alone, so reruns agree; equal rows are interchangeable.
     """
+    carried = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")] if carry else []
     ranked = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("~"))  # null sorts last
     rows = docs.select("doc_id", F.col("source").cast("string").alias("source"), ranked.alias("_source"),
                        word_count(F.col("text").cast("string")).alias("size"),
-                       F.xxhash64("doc_id", "text").alias("_ticket"))
+                       F.xxhash64("doc_id", "text").alias("_ticket"), *carried)
     rows = rows.withColumn("_range", F.shiftrightunsigned("_ticket", 64 - RANGE_BITS).cast("int"))
 
     ranges = rows.groupBy("_source", "_range").agg(F.sum("size").alias("_words"))
@@ -84,5 +86,6 @@ def mix(docs: DataFrame, share: float = 1.5, most: int = 2, weights: tuple[int,
     served = [F.least("size", F.greatest(F.lit(0), F.floor("target") - F.col("_start") - turn * F.col("source_size")))
               for turn in range(most)]
     return (queued.select("doc_id", "source", "size", "source_size", "target", sum(served).cast("long").alias("taken"),
-                          F.try_divide(F.col("_start") + F.col("size"), F.col("target")).alias("finish"))
+                          F.try_divide(F.col("_start") + F.col("size"), F.col("target")).alias("finish"),
+                          *(["document"] if carry else []))
             .orderBy("finish", "doc_id"))
