@@ -91,11 +91,12 @@ def remove_repeated_lines(docs: DataFrame, scratch: str, min_words: int = MIN_WO
              .select(F.split("text", "\n").alias("_lines"), F.explode("_wanted").alias("w"))
              .select("w._same", "w._first", _words(F.col("_lines")[F.col("w._line")]).alias("_words"))
              .dropDuplicates(["_same"]).checkpoint())
-    keyed = found.select("_same", "_first", F.explode(_variants(F.col("_words"))).alias("v")).select("_same", "_first", "v.*")
-    leads = (keyed.groupBy("key").agg(F.min(F.struct("_first", "_same")).alias("lead"), F.count("*").alias("n"))
-             .where("n > 1"))
-    links = (keyed.join(leads, "key").where("_first > lead._first").select("_same", "at", F.col("lead._same").alias("_lead"))
-             .distinct())
+    keyed = found.select("_same", F.explode(_variants(F.col("_words"))).alias("v")).select("_same", "v.*")
+    met = keyed.groupBy("key").agg(F.min("_same").alias("a"), F.max("_same").alias("b")).where("a != b").select("key")
+    members = keyed.join(met, "key").join(found.select("_same", "_first"), "_same").checkpoint()
+    leads = members.groupBy("key").agg(F.min(F.struct("_first", "_same")).alias("lead"))
+    links = (members.join(leads, "key").where("_first > lead._first")
+             .select("_same", "at", F.col("lead._same").alias("_lead")).distinct())
     texts = found.select(F.col("_same").alias("_lead"), F.col("_words").alias("_lead_words"))
     edited = (links.join(found.select("_same", "_words"), "_same").join(texts, "_lead")
               .where(_one_edit_apart(F.col("_words"), F.col("_lead_words"), F.col("at"))).select("_same").distinct()
