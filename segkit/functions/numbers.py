@@ -24,7 +24,7 @@ WHITESPACE = " \t\n\r\f\u000b"
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 # A whole cell that counts as a number (after trimming).
-NUMBER_PATTERN = r"(?i)^[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|infinity)$"
+NUMBER_PATTERN = r"(?i)^[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|infinity)\z"
 
 
 def _as_column(c: Column | str) -> Column:

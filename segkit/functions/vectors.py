@@ -18,7 +18,7 @@ from segkit.functions.numbers import DECIMAL_PATTERN
 VECTOR_PIECE = rf"(?:{DECIMAL_PATTERN}|[+-]?(?:NaN|Infinity))"
 
 # Whole vector text: one or more pieces joined by single commas.
-VECTOR_TEXT_PATTERN = rf"^{VECTOR_PIECE}(?:,{VECTOR_PIECE})*$"
+VECTOR_TEXT_PATTERN = rf"^{VECTOR_PIECE}(?:,{VECTOR_PIECE})*\z"
 
 
 def assemble(columns: Sequence[str]) -> Column:
@@ -32,7 +32,7 @@ def encode_vector(vec: Column) -> Column:
     Each element is printed with the JVM's shortest round-trip spelling, so the
     text decodes to exactly the same doubles.
     """
-    return F.array_join(F.transform(vec, lambda x: x.cast("string")), ",")
+    return F.array_join(vec.cast("array<string>"), ",")
 
 
 def decode_vector(text: Column, context: str = "vector text") -> Column:

@@ -32,8 +32,6 @@ PROFILE_RANGES: dict[str, tuple[float, float]] = {
     "salt_100g": (0.0, 100.0),
 }
 
-# Reasons a raw row is set aside, in the order they are tested.
-QUARANTINE_REASONS: tuple[str, ...] = ("all_missing", "missing", "unparseable", "nan", "out_of_range")
 
 
 def parse_columns(df: DataFrame, columns: Sequence[str] = NUTRIENTS, keys: Sequence[str] = ("code",),

@@ -151,8 +151,10 @@ def _checked_training_input(df: DataFrame, vec_col: str) -> int:
 
 
 def train_kmeans(df: DataFrame, vec_col: str, k: int = 3, seed: int = 42, max_iter: int = 20,
-                 tol: float = 1e-4, converge_tol: float = 1e-9, max_polish_rounds: int = 500) -> CentroidModel:
-    """Euclidean K-Means on an array column; returns converged centroids with their row counts.
+                 tol: float = 1e-4, settled: float = 1e-4) -> CentroidModel:
+    """Euclidean K-Means on an array column; returns settled centroids with their row counts.
+
+    Rounds go on until every centroid lies within ``settled`` of the mean of its rows.
 
     The input is persisted (memory, spilling to disk) for the duration of
     training, since every round rescans it.  Null or NaN vectors and an empty
@@ -161,23 +163,23 @@ def train_kmeans(df: DataFrame, vec_col: str, k: int = 3, seed: int = 42, max_it
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    vectors = df.select(F.col(vec_col).alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
+    whole = F.col(vec_col).isNotNull() & ~F.exists(vec_col, lambda x: x.isNull())
+    # MLlib reads the persisted table itself; given a projection of it, it would keep a second copy
+    vectors = df.select(F.col(vec_col).alias("v"), F.when(whole, array_to_vector(vec_col)).alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _checked_training_input(vectors, "v")
         fitted = (KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
                          distanceMeasure="euclidean")
-                  .fit(vectors.select(array_to_vector("v").alias("features"))))
+                  .fit(vectors))
         centers = [[float(x) for x in c] for c in fitted.clusterCenters()]
         model = CentroidModel(list(range(len(centers))), centers)
         summary: dict[int, dict] = {}
-        for _ in range(max_polish_rounds):
+        while True:
             summary = _collect_summary(vectors, "v", model)
             moved = [summary[i]["mean"] if i in summary else c for i, c in zip(model.ids, model.centers)]
-            if _shift(moved, model.centers) <= converge_tol:
+            if _shift(moved, model.centers) <= settled:
                 break
             model = CentroidModel(model.ids, moved)
-        else:
-            raise RuntimeError(f"K-Means did not settle within {max_polish_rounds} refinement rounds")
         kept = [i for i in model.ids if summary.get(i, {"rows": 0})["rows"] > 0]
         result = CentroidModel(list(range(len(kept))), [model.centers[model.ids.index(i)] for i in kept])
         result.rows = [summary[i]["rows"] for i in kept]

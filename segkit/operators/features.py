@@ -78,12 +78,6 @@ def fit_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
     return Scaler(tuple(columns), means, stds, n)
 
 
-def fit_vector_scaler(df: DataFrame, vector_col: str, names: Sequence[str]) -> Scaler:
-    """:func:`fit_scaler` for the elements of an array column."""
-    exploded = df.select(*[F.col(vector_col).getItem(i).alias(n) for i, n in enumerate(names)])
-    return fit_scaler(exploded, names)
-
-
 def scaler_from_rows(rows: Sequence, model_id: int) -> Scaler:
     """Build a scaler from saved ``(feature, position, mean, std)`` rows of one model."""
     by_position = {}

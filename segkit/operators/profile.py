@@ -46,13 +46,31 @@ def to_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(cells).select("cell.column", "cell.value").where(F.col("value").isNotNull())
 
 
+def counted(long: DataFrame) -> DataFrame:
+    """Each distinct value once, with its number of rows in ``weight``.
+
+    Jobs that need several passes persist this table, so the raw rows are read and parsed once.
+    """
+    return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("weight"))
+
+
+def _weight(long: DataFrame) -> Column:
+    return F.col("weight") if "weight" in long.columns else F.lit(1)
+
+
 def column_stats(long: DataFrame) -> dict[str, dict]:
     """Count, mean, sample deviation, min and max per column (one row per column reaches the driver)."""
+    w = _weight(long)
     rows = long.groupBy("column").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
+        F.sum(w).alias("n"), (F.sum(F.col("value") * w) / F.sum(w)).alias("mean"),
         F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
-    return {r["column"]: {"n": int(r["n"]), "mean": r["mean"], "sd": r["sd"], "lo": r["lo"], "hi": r["hi"]}
-            for r in rows}
+    stats = {r["column"]: {"n": int(r["n"]), "mean": r["mean"], "lo": r["lo"], "hi": r["hi"]} for r in rows}
+    off = F.col("value") - _by_column({c: s["mean"] for c, s in stats.items()})
+    squares = {r["column"]: r["s"] for r in long.groupBy("column").agg(F.sum(off * off * w).alias("s")).collect()} \
+        if stats else {}
+    for c, s in stats.items():
+        s["sd"] = math.sqrt(squares[c] / (s["n"] - 1)) if s["n"] > 1 else None
+    return stats
 
 
 def order_statistics(long: DataFrame, wanted: Mapping[str, Sequence[int]], stats: Mapping[str, dict] | None = None,
@@ -70,6 +88,9 @@ def order_statistics(long: DataFrame, wanted: Mapping[str, Sequence[int]], stats
             if not 1 <= k <= n:
                 raise ValueError(f"rank {k} outside 1..{n} for column {c}")
             state[(c, k)] = [float(stats[c]["lo"]), float(stats[c]["hi"]), 0]
+    for (c, _), (lo, hi, _) in state.items():
+        if not math.isfinite(hi - lo):
+            raise ValueError(f"column {c} spans {lo} to {hi}, too wide a range for double precision")
     done = {t: s[0] for t, s in state.items() if s[0] == s[1]}
     while len(done) < len(state):
         open_targets = [t for t in state if t not in done]
@@ -80,10 +101,10 @@ def order_statistics(long: DataFrame, wanted: Mapping[str, Sequence[int]], stats
             cond = (F.col("column") == F.lit(c)) & (x >= F.lit(lo)) & (x <= F.lit(hi))
             b = F.least(F.floor((x - F.lit(lo)) / F.lit(hi - lo) * F.lit(float(buckets))),
                         F.lit(buckets - 1)).cast("int")
-            cells.append(F.when(cond, F.struct(F.lit(idx).alias("t"), b.alias("b"), x.alias("x"))))
+            cells.append(F.when(cond, F.struct(F.lit(idx).alias("t"), b.alias("b"), x.alias("x"), _weight(long).alias("w"))))
         counted = (long.select(F.explode(F.array(*cells)).alias("cell")).where(F.col("cell").isNotNull())
                    .groupBy("cell.t", "cell.b")
-                   .agg(F.count(F.lit(1)).alias("n"), F.min("cell.x").alias("lo"), F.max("cell.x").alias("hi"))
+                   .agg(F.sum("cell.w").alias("n"), F.min("cell.x").alias("lo"), F.max("cell.x").alias("hi"))
                    .collect())
         by_target: dict[int, list] = {}
         for r in counted:
@@ -117,31 +138,32 @@ def summary(df: DataFrame, columns: Sequence[str], exact: bool = True, accuracy:
     the given accuracy, whose rank error is at most count / accuracy.
     """
     spark = df.sparkSession
+    if exact:
+        values = counted(to_long(df, columns)).persist()
+        try:
+            stats = column_stats(values)
+            wanted = {c: sorted({lower_quantile_rank(p, s["n"]) for p in QUARTILES}) for c, s in stats.items()}
+            found = order_statistics(values, wanted, stats) if wanted else {}
+        finally:
+            values.unpersist()
+        rows = [(c, s["n"], s["mean"], s["sd"], s["lo"], *[found[(c, lower_quantile_rank(p, s["n"]))] for p in QUARTILES],
+                 s["hi"]) for c, s in stats.items()]
+        given = {r[0]: r for r in rows}
+        return spark.createDataFrame([given.get(c, (c, 0, *[None] * 7)) for c in columns], SUMMARY_SCHEMA)
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-        if not exact:
-            aggs.append(F.percentile_approx(x, list(QUARTILES), accuracy).alias(f"q{i}"))
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
+                 F.percentile_approx(x, list(QUARTILES), accuracy).alias(f"q{i}")]
     row = df.agg(*aggs).first()
-    quart: dict[tuple[str, int], float] = {}
-    if exact:
-        stats = {c: {"n": int(row[f"n{i}"]), "lo": row[f"lo{i}"], "hi": row[f"hi{i}"]}
-                 for i, c in enumerate(columns) if row[f"n{i}"]}
-        wanted = {c: sorted({lower_quantile_rank(p, s["n"]) for p in QUARTILES}) for c, s in stats.items()}
-        if wanted:
-            quart = order_statistics(to_long(df, list(wanted)), wanted, stats)
     out = []
     for i, c in enumerate(columns):
         n = int(row[f"n{i}"])
         if n == 0:
             out.append((c, 0, None, None, None, None, None, None, None))
             continue
-        if exact:
-            qs = [quart[(c, lower_quantile_rank(p, n))] for p in QUARTILES]
-        else:
-            qs = [float(q) for q in row[f"q{i}"]]
+        qs = [float(q) for q in row[f"q{i}"]]
         sd = row[f"s{i}"]
         out.append((c, n, float(row[f"m{i}"]), None if sd is None or n < 2 else float(sd),
                     float(row[f"lo{i}"]), *qs, float(row[f"hi{i}"])))
@@ -227,8 +249,8 @@ def histogram(long: DataFrame, spark: SparkSession) -> DataFrame:
     lo_of = lambda b: first + b * width
     down = F.when((x < lo_of(guess)) & (guess > 0), guess - 1).otherwise(guess)
     up = F.when((down < nb - 1) & (x >= lo_of(down + 1)), down + 1).otherwise(down)
-    counts = (long.select("column", up.cast("int").alias("bin"))
-              .groupBy("column", "bin").agg(F.count(F.lit(1)).alias("count")))
+    counts = (long.select("column", up.cast("int").alias("bin"), _weight(long).alias("_w"))
+              .groupBy("column", "bin").agg(F.sum("_w").alias("count")))
     offsets, total = {}, 0
     for c, v in layout.items():
         offsets[c] = total

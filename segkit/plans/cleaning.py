@@ -97,7 +97,11 @@ def rows_per_creator(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.groupBy("creator").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def approx_distinct_codes(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog estimate of distinct product codes per contributor."""
+def approx_distinct_codes(spark: SparkSession, tables_dir: str, precision: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct product codes per contributor.
+
+    The sketch counts small groups exactly.  It skips empty strings, so every code gets a prefix.
+    """
     raw = read_table(spark, tables_dir, "product_rows")
-    return raw.groupBy("creator").agg(F.approx_count_distinct("code", rsd).alias("approx_codes"))
+    return raw.groupBy("creator").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "code"), F.lit(precision))).alias("approx_codes"))

@@ -8,8 +8,6 @@ the model itself, so every report lists every cluster.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,17 +15,15 @@ from pyspark.sql import types as T
 from segkit.operators import clean as C
 from segkit.operators.cluster import (CentroidModel, assign, cluster_summary, load_centroids, lloyd_rounds,
                                       train_kmeans)
-from segkit.operators.features import load_saved_scaler
+from segkit.operators.features import Scaler, fit_scaler, load_saved_scaler, standardize
 from segkit.operators.pca import fit_pca
 from segkit.operators.sample import keyed_sample
-from segkit.plans.cleaning import Z_NAMES, clean_products, standardize_clean
+from segkit.plans.cleaning import Z_NAMES, clean_products
 from segkit.plans.mart import DEFAULT_MODEL_ID, mart_rows, mart_vectors
 from segkit.session import scratch_path
 from segkit.sources.models import load_model, model_centroids_frame, save_model
 from segkit.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def saved_model(spark: SparkSession, tables_dir: str, model_id: int, with_scaler: bool = False) -> CentroidModel:
     """A saved model's centroids (and scaler) by id."""
@@ -166,26 +162,31 @@ def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 42)
     """Three-cluster K-Means on the standardised vectors of all clean rows: centroids and row counts."""
     z = standardized_for_training(spark, tables_dir)
     model = train_kmeans(z, "v", k=k, seed=seed)
-    log.info("kmeans_fit inertia: %.2f", model.inertia)
     return model.to_frame(spark, with_rows=True)
 
 
 def standardized_for_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    z = standardize_clean(clean_products(spark, tables_dir))
-    return z.select("code", *Z_NAMES, F.array(*Z_NAMES).alias("v"))
+    return scaled_for_training(clean_products(spark, tables_dir))[0]
+
+
+def scaled_for_training(clean: DataFrame) -> tuple[DataFrame, Scaler]:
+    """Clean rows with their z-scores and vector, and the scaler fitted on them."""
+    scaler = fit_scaler(clean, C.NUTRIENTS)
+    z = standardize(clean, C.NUTRIENTS, scaler, Z_NAMES, keep=("code",))
+    return z.select("code", *Z_NAMES, F.array(*Z_NAMES).alias("v")), scaler
 
 
 def train_on_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42,
                     k: int = 3, model_path: str | None = None) -> DataFrame:
     """Scale all clean rows, train on a keyed sample of products and label the sampled rows.
 
-    The model is saved (under the session's checkpoint folder unless a path is
-    given); any save failure raises.
+    The model is saved with its scaler and inertia (under the session's checkpoint
+    folder unless a path is given), so it can score raw rows; any save failure raises.
     """
-    z = standardized_for_training(spark, tables_dir)
+    z, scaler = scaled_for_training(clean_products(spark, tables_dir))
     sampled = keyed_sample(z, "code", fraction, seed)
     model = train_kmeans(sampled, "v", k=k, seed=seed)
-    log.info("train_on_sample inertia: %.2f", model.inertia)
+    model.scaler = scaler
     save_model(spark, model, model_path or scratch_path(spark, "train_on_sample-model"), overwrite=True)
     return assign(sampled, "v", model, keep=("code", *Z_NAMES), distance=None)
 
@@ -197,3 +198,31 @@ def save_and_reload_model(spark: SparkSession, tables_dir: str, model_id: int =
     target = path or scratch_path(spark, f"model-{model_id}")
     save_model(spark, model, target, overwrite=overwrite)
     return model_centroids_frame(spark, load_model(spark, target))
+
+
+def kmeans_fit_by_k(spark: SparkSession, tables_dir: str, first: int = 2, last: int = 8, seed: int = 42) -> DataFrame:
+    """Inertia and centroids of K-Means for each number of clusters, to choose one."""
+    z = standardized_for_training(spark, tables_dir).select("v").persist()
+    try:
+        models = [(k, train_kmeans(z, "v", k=k, seed=seed)) for k in range(first, last + 1)]
+    finally:
+        z.unpersist()
+    return spark.createDataFrame([(k, m.inertia, m.centers) for k, m in models],
+                                 "k int, inertia double, centroids array<array<double>>")
+
+
+def cluster_drift(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Rows per cluster of a saved model at training time and among the rows that arrived since.
+
+    A row of the next export is new when the training export has no row with its
+    code and modification time.
+    """
+    model = saved_model(spark, tables_dir, model_id, with_scaler=True)
+    old, following = (read_table(spark, tables_dir, t) for t in ("product_rows", "next_product_rows"))
+    new = following.join(old.select("code", "last_modified_datetime"), ["code", "last_modified_datetime"], "left_anti")
+    sizes = [{r["cluster"]: r["count"] for r in score_clean_rows(C.clean_rows(t), model).groupBy("cluster").count().collect()}
+             for t in (old, new)]
+    share = lambda part, i: part.get(i, 0) / sum(part.values()) if part else None
+    return spark.createDataFrame(
+        [(i, sizes[0].get(i, 0), share(sizes[0], i), sizes[1].get(i, 0), share(sizes[1], i)) for i in model.ids],
+        "cluster int, training_rows bigint, training_share double, new_rows bigint, new_share double")

@@ -19,10 +19,7 @@ from segkit.sources.tables import read_table
 DEFAULT_MODEL_ID = 7001
 
 # Three comma-separated decimal or exponent numbers, no spaces.
-THREE_NUMBERS_PATTERN = rf"^{DECIMAL_PATTERN},{DECIMAL_PATTERN},{DECIMAL_PATTERN}$"
-
-# Checks of a mart row, in the order they are reported.
-MART_CHECKS = ("no_scaled", "bad_scaled", "no_features", "bad_features", "out_of_range")
+THREE_NUMBERS_PATTERN = rf"^{DECIMAL_PATTERN},{DECIMAL_PATTERN},{DECIMAL_PATTERN}\z"
 
 
 def mart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,8 +28,7 @@ def mart_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_vectors(mart: DataFrame, text_col: str = "scaled_features_str", keep=("mart_id",)) -> DataFrame:
     """Decoded vectors of the mart; rows without vector text are left out."""
-    return (mart.select(*keep, decode_vector(F.col(text_col), text_col).alias("v"))
-            .where(F.col("v").isNotNull()))
+    return mart.where(F.col(text_col) != "").select(*keep, decode_vector(F.col(text_col), text_col).alias("v"))
 
 
 def export_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

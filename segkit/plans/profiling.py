@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from segkit.operators import clean as C
-from segkit.operators.profile import histogram, kernel_density, summary
+from segkit.operators.profile import counted, histogram, kernel_density, summary
 from segkit.operators.sample import bernoulli_sample, keyed_sample
 from segkit.plans.cleaning import clean_products
 from segkit.sources.tables import read_table
@@ -34,7 +34,11 @@ def sample_summary_stats(spark: SparkSession, tables_dir: str, fraction: float =
 def nutrient_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Automatic equal-width histogram of each nutrient column's raw finite values."""
     long = C.values_long(read_table(spark, tables_dir, "product_rows"))
-    return histogram(_finite(long), spark)
+    values = counted(_finite(long)).persist()
+    try:
+        return histogram(values, spark).checkpoint()
+    finally:
+        values.unpersist()
 
 
 def nutrient_density(spark: SparkSession, tables_dir: str, points: int = 200) -> DataFrame:

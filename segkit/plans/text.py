@@ -49,6 +49,13 @@ def count_words_to_tsv(lines: DataFrame, out_dir: str) -> None:
     write_lines(X.tsv_lines(X.word_counts(lines, "value")), out_dir)
 
 
+def count_word_files(spark: SparkSession, texts_dir: str, out_dir: str) -> DataFrame:
+    """Count the tokens of all text files in a folder, write them to ``out_dir`` and return the counts."""
+    lines = read_lines(spark, texts_dir)
+    count_words_to_tsv(lines, out_dir)
+    return X.word_counts(lines, "value")
+
+
 def write_word_counts_tsv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the word counts of all texts as TSV lines and return the lines read back."""
     target = out_dir or scratch_path(spark, "word-counts")

@@ -21,21 +21,22 @@ from pyspark.sql import types as T
 # Candidate types, narrowest first; a column gets the first every non-empty field fits.
 INFERRED_TYPES = ("int", "bigint", "double", "timestamp", "string")
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DOUBLE = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?NaN|[+-]?Infinity)$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DOUBLE = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?NaN|[+-]?Infinity)\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = "\t", header: bool = True,
-                   quote: str | None = "", repartition: int | bool = False) -> DataFrame:
+                   quote: str | None = "", rebalance: bool = False) -> DataFrame:
     """Read delimited text with every column as a string.
 
     ``quote=""`` switches quoting off, so quote characters are ordinary text
     and a field opening a quote never swallows the rest of its line; pass
     ``None`` for Spark's default double-quote handling.  Empty fields read as
-    null.  White space around fields is kept.  ``repartition`` spreads the
-    rows over that many tasks (``True``: the default parallelism), which
-    matters for gzip input that arrives as one task per file.
+    null.  White space around fields is kept.  ``rebalance`` spreads the rows over
+    tasks of Spark's advisory size, which matters for gzip input that arrives as
+    one task per file; a caller that needs few columns selects them first and then
+    uses ``df.hint("rebalance")`` itself.
     """
     reader = (spark.read.option("sep", sep).option("header", header).option("inferSchema", False)
               .option("mode", "PERMISSIVE").option("ignoreLeadingWhiteSpace", False)
@@ -43,9 +44,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "\t", header: bool
     if quote is not None:
         reader = reader.option("quote", quote)
     df = reader.csv(path)
-    if repartition is True:
-        repartition = spark.sparkContext.defaultParallelism
-    return df.repartition(int(repartition)) if repartition else df
+    return df.hint("rebalance") if rebalance else df
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", timestamp_format: str = "yyyy-MM-dd HH:mm:ss",

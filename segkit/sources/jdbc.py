@@ -21,9 +21,9 @@ def read_table_parallel(spark: SparkSession, url: str, table: str, key: str, pro
     """
     bounds = (spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b",
                               properties=dict(properties)).first())
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, table, properties=dict(properties))
-    return spark.read.jdbc(url, table, column=key, lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+    return spark.read.jdbc(url, table, column=key, lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1,
                            numPartitions=num_partitions, properties=dict(properties))
 
 

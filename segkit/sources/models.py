@@ -2,7 +2,7 @@
 
 A model is saved as one small Parquet folder holding its centroids and, when
 it has one, the scaler fitted beside it, so raw rows can be scored later
-without refitting.  The folder is written in a single Spark write: an
+without refitting.  Rows per cluster and inertia of the training are kept too.  The folder is written in a single Spark write: an
 existing path is an error unless ``overwrite`` is asked for, in which case the
 old model is replaced.
 """
@@ -25,15 +25,18 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType(), True),
     T.StructField("mean", T.DoubleType(), True),
     T.StructField("std", T.DoubleType(), True),
+    T.StructField("rows", T.LongType(), True),
+    T.StructField("inertia", T.DoubleType(), True),
 ])
 
 
 def model_frame(spark: SparkSession, model: CentroidModel) -> DataFrame:
-    rows = [("centroid", model.model_id, int(i), [float(x) for x in c], None, None, None, None)
-            for i, c in zip(model.ids, model.centers)]
+    sizes = model.rows or [None] * len(model.ids)
+    rows = [("centroid", model.model_id, int(i), [float(x) for x in c], None, None, None, None, n, model.inertia)
+            for i, c, n in zip(model.ids, model.centers, sizes)]
     scaler = model.scaler
     if scaler is not None:
-        rows += [("scaler", model.model_id, None, None, f, p, float(m), float(s))
+        rows += [("scaler", model.model_id, None, None, f, p, float(m), float(s), None, None)
                  for p, (f, m, s) in enumerate(zip(scaler.features, scaler.means, scaler.stds))]
     return spark.createDataFrame(rows, MODEL_SCHEMA)
 
@@ -53,7 +56,8 @@ def load_model(spark: SparkSession, path: str) -> CentroidModel:
     if not cents:
         raise ValueError(f"no model found at {path}")
     model = CentroidModel([int(r["cluster"]) for r in cents], [list(r["centroid"]) for r in cents],
-                          cents[0]["model_id"])
+                          cents[0]["model_id"], inertia=cents[0]["inertia"],
+                          rows=[] if cents[0]["rows"] is None else [r["rows"] for r in cents])
     scal = sorted((r for r in rows if r["kind"] == "scaler"), key=lambda r: r["position"])
     if scal:
         model.scaler = Scaler(tuple(r["feature"] for r in scal), tuple(r["mean"] for r in scal),

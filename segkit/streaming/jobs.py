@@ -7,16 +7,16 @@ in a checkpoint folder, so a restarted query resumes where it stopped.
   ``batch_id=<n>`` folder with overwrite.  A batch replayed after a failure
   replaces its own folder, so no row is lost or written twice.
 * Counting jobs keep running counts in Spark's checkpointed state store
-  (``groupBy`` in update mode, no watermark: nothing is dropped for lateness).
-  Each batch writes the counts it changed into its ``batch_id=<n>`` folder;
-  the current counts are the latest value per key, read with ``max_by``.
+  (``groupBy`` in complete mode, no watermark: nothing is dropped for lateness).
+  Each batch writes all current counts into one of two folders in turn, so the
+  counts before it stay readable until it is done, and no older ones pile up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,9 +27,13 @@ from segkit.operators.cluster import CentroidModel
 BATCH = "batch_id"
 
 
-def read_file_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files under ``source`` (a folder or glob) as a stream, ``files_per_batch`` files per batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+def read_file_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files under ``source`` (a folder or glob) as a stream.
+
+    A batch takes all files that have arrived, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
 
 
 def _batch_writer(targets: Sequence[tuple[str, Callable[[DataFrame], DataFrame]]]):
@@ -75,8 +79,14 @@ def start_score(stream: DataFrame, model: CentroidModel, out_dir: str, checkpoin
 
 
 def start_counts(counts: DataFrame, out_dir: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, writing each batch's changed counts."""
-    return _start(counts, _batch_writer([(out_dir, lambda b: b)]), checkpoint, "update", once)
+    """Run a streaming aggregation and keep its current counts under ``out_dir``.
+
+    A batch replayed after a failure writes the same folder again.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/turn={batch_id % 2}")
+
+    return _start(counts, write, checkpoint, "complete", once)
 
 
 def cluster_count_stream(stream: DataFrame, model: CentroidModel) -> DataFrame:
@@ -100,12 +110,7 @@ def appended(spark: SparkSession, out_dir: str, schema: str | None = None) -> Da
 
 
 def latest_counts(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Current counts: for each key, the values written by the latest batch that changed it."""
-    changes = spark.read.parquet(out_dir)
-    if not keys:
-        return changes.agg(*[F.max_by(v, BATCH).alias(v) for v in values])
-    return changes.groupBy(*keys).agg(*[F.max_by(v, BATCH).alias(v) for v in values])
-
-
-def stage_columns() -> list[Column]:
-    return [F.col(c) for c in ("raw_rows", "any_present_rows", "complete_rows", "clean_rows")]
+    """Current counts: the rows of the latest batch that was written in full."""
+    counts = spark.read.parquet(out_dir)
+    latest = counts.agg(F.max(BATCH)).first()[0]
+    return counts.where(F.col(BATCH) == F.lit(latest)).select(*keys, *values)

@@ -62,3 +62,23 @@ def test_running_counts_do_not_double_count(spark, tmp_path):
     stages = S.latest_counts(spark, f"{out}/stages", [], ["raw_rows", "any_present_rows", "complete_rows",
                                                            "clean_rows"]).first()
     assert tuple(stages) == (6, 5, 4, 3)
+
+
+def test_counts_stay_compact_and_survive_a_replay(spark, tmp_path):
+    arrivals, out, ck = (str(tmp_path / n) for n in ("in", "counts", "ck"))
+    schema = spark.createDataFrame([], "text string").schema
+
+    def run():
+        stream = S.read_file_stream(spark, f"{arrivals}/*", schema, files_per_batch=1)
+        S.start_counts(S.word_count_stream(stream), out, ck, once=True).awaitTermination()
+
+    for i in range(6):
+        spark.createDataFrame([(f"same words w{i}",)], schema).coalesce(1).write.parquet(f"{arrivals}/f{i}")
+        run()
+    want = {"same": 6, "words": 6} | {f"w{i}": 1 for i in range(6)}
+    counts = lambda: {r["word"]: r["count"] for r in S.latest_counts(spark, out, ["word"], ["count"]).collect()}
+    assert counts() == want and spark.read.parquet(out).count() <= 2 * len(want)
+    (tmp_path / "ck" / "commits" / "5").unlink()  # as if the last batch had stopped before it was committed
+    (tmp_path / "ck" / "commits" / ".5.crc").unlink(missing_ok=True)
+    run()
+    assert counts() == want

@@ -10,7 +10,7 @@ from segkit.operators import text as X
 
 # Texts made up for the test: separators of every kind, edge spaces, empty and null texts.
 TEXTS = [
-    (1, "en", "Hello Spark Hello World"),
+    (1, "en", "Salt oil Salt water"),
     (2, "en", "a  b"),
     (3, None, ""),
     (4, "fr", "A a,\ta "),
@@ -50,8 +50,8 @@ def _df(spark):
 
 
 def test_three_word_example(spark):
-    df = spark.createDataFrame([(1, "Hello Spark Hello World")], "text_id bigint, text string")
-    assert {r["word"]: r["count"] for r in X.word_counts(df).collect()} == {"Hello": 2, "Spark": 1, "World": 1}
+    df = spark.createDataFrame([(1, "Salt oil Salt water")], "text_id bigint, text string")
+    assert {r["word"]: r["count"] for r in X.word_counts(df).collect()} == {"Salt": 2, "oil": 1, "water": 1}
 
 
 def test_empty_tokens_are_counted(spark):
