@@ -89,8 +89,8 @@ def remove_repeated_lines(docs: DataFrame, scratch: str, min_words: int = MIN_WO
         F.collect_list(F.struct("_first._line", "_same", "_first")).alias("_wanted"))
     found = (own.join(wanted, F.col("_doc").eqNullSafe(F.col("_d")) & (F.col("_text") == F.col("_t")))
              .select(F.split("text", "\n").alias("_lines"), F.explode("_wanted").alias("w"))
-             .select("w._same", "w._first", _words(F.col("_lines")[F.col("w._line")]).alias("_words"))
-             .dropDuplicates(["_same"]).checkpoint())
+             .select("w._same", "w._first", F.col("_lines")[F.col("w._line")].alias("_value"))
+             .dropDuplicates(["_same"]).checkpoint().withColumn("_words", _words(F.col("_value"))))
     keyed = found.select("_same", F.explode(_variants(F.col("_words"))).alias("v")).select("_same", "v.*")
     met = keyed.groupBy("key").agg(F.min("_same").alias("a"), F.max("_same").alias("b")).where("a != b").select("key")
     members = keyed.join(met, "key").join(found.select("_same", "_first"), "_same").checkpoint()
