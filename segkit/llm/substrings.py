@@ -122,8 +122,9 @@ def _claims(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """Settle candidate windows inside one task.
 
     Only the smallest document of each window stays open for the other tasks
-    (with its key); any later document's window is settled here (null key).
-    Settled windows in a row become one record with their count.
+    (with its key); any later document's window is settled here.  Settled windows
+    in a row become one record.  ``span`` holds the place of the first window in
+    its upper half and the number of settled windows, 0 for an open one, below.
     """
     key, check, doc, text, at = (np.concatenate(x) for x in zip(*parts))
     order = np.lexsort((doc, check, key))
@@ -137,13 +138,11 @@ def _claims(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     head = np.flatnonzero(run)
     count = np.diff(np.append(head, len(late)))
     rows = np.concatenate([open_, late[head]])
-    settled = np.arange(len(rows)) >= len(open_)
+    span = at[rows] << 32 | np.concatenate([np.zeros(len(open_), np.int64), count])
     key[late] = mix(doc[late].view(np.uint64))  # nothing left to compare: deal these out by document
     return pa.RecordBatch.from_arrays(
-        [pa.array(key[rows].view(np.int64)), pa.array(check[rows].view(np.int32)), pa.array(settled),
-         pa.array(doc[rows]), pa.array(text[rows]), pa.array(at[rows].astype(np.int32)),
-         pa.array(np.concatenate([np.ones(len(open_)), count]).astype(np.int32))],
-        ["key", "check", "settled", "doc", "text_hash", "first", "count"])
+        [pa.array(key[rows].view(np.int64)), pa.array(check[rows].view(np.int32)), pa.array(doc[rows]),
+         pa.array(text[rows]), pa.array(span)], ["key", "check", "doc", "text_hash", "span"])
 
 
 def _candidates(size: int, sketch):
@@ -162,7 +161,7 @@ def _candidates(size: int, sketch):
                 held.append((hashes[kept], check, ids[words.rows][row], marks[words.rows][row],
                              at - words.first[row]))
                 n += len(kept)
-                if n >= FLUSH_WINDOWS // 4:
+                if n >= FLUSH_WINDOWS // 8:
                     yield _claims(held)
                     held, n = [], 0
         if n:
@@ -230,10 +229,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
               .repartition("block").sortWithinPartitions("block")
               .mapInArrow(_merge_blocks, "block int, repeated binary"))
     sketch = spark.sparkContext.broadcast({r.block: bytes(r.repeated) for r in merged.toLocalIterator()})
-    found = known.mapInArrow(_candidates(size, sketch), "key long, check int, settled boolean, doc long, "
-                             "text_hash long, first int, count int")
-    same = Window.partitionBy("key", "check", "settled")
-    late = (found.withColumn("smallest", F.min("doc").over(same)).where("settled or doc > smallest")
+    found = known.mapInArrow(_candidates(size, sketch), "key long, check int, doc long, text_hash long, span long")
+    count = F.col("span").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    smallest = F.min(F.when(count == 0, F.col("doc"))).over(Window.partitionBy("key", "check"))
+    late = (found.withColumn("smallest", smallest).where((count > 0) | (F.col("doc") > F.col("smallest")))
+            .select("doc", "text_hash", F.shiftright("span", 32).cast("int").alias("first"), F.greatest(count, F.lit(1)).alias("count"))
             .groupBy("doc", "text_hash").agg(F.collect_set(F.struct("first", "count")).alias("spans")))
     return (rows.join(late, ["doc", "text_hash"], "left").select("doc", "text", "spans")
             .mapInArrow(_cut(size), "doc_id long, n_words long, n_removed long, kept_text string"))

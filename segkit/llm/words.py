@@ -45,7 +45,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def text_chunks(texts: pa.Array, chunk_bytes: int = 1 << 21) -> Iterator[Words]:
+def text_chunks(texts: pa.Array, chunk_bytes: int = 1 << 19) -> Iterator[Words]:
     """Cut a string array into runs of rows of about ``chunk_bytes`` and find their words.
 
     A text longer than that makes a run of its own.  Null texts have no words.
