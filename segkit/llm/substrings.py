@@ -6,7 +6,7 @@ window that covers it also starts in a document with a smaller id.
 1. Every task sketches its windows in a count-min sketch of two rows.  The
    sketches are merged block by block; a cell that holds two windows or more
    marks its windows as possibly repeated.  Collisions only add candidates.
-2. A second pass groups the possibly repeated windows exactly, by a 96-bit
+2. A second pass groups the possibly repeated windows exactly, by an 80-bit
    hash of their words.  Each task first settles what it can see alone, so a
    window shared by a third of all documents leaves a task once.
 
@@ -170,11 +170,11 @@ def _candidates(size: int, sketch):
 
 
 def _second_hash(words: Words, at: np.ndarray, size: int) -> np.ndarray:
-    """A further 32 bits for the windows that start at the given words."""
+    """A further 16 bits for the windows that start at the given words."""
     total = np.zeros(len(at), np.uint64)
     for j in range(size):
         total = total * np.uint64(0xD6E8FEB86659FD93) + (words.hashes[at + j] >> np.uint64(7))
-    return (total >> np.uint64(32)).astype(np.uint32)
+    return (total >> np.uint64(48)).astype(np.uint32)
 
 
 def _cut(size: int):
