@@ -109,8 +109,8 @@ def _trainer(model, rate: float, turn: int):
                 # the mask depends on the word and its place, so a rerun picks the same words
                 place = np.arange(len(at)).astype(np.uint64) + np.uint64(turn)
                 masked = at[mix(words.hashes + place) % np.uint64(MASKED) == 0]
-                for i in range(0, len(masked), BATCH // 4):
-                    _learn(own, seen, codes, masked[i:i + BATCH // 4], rate)
+                for i in range(0, len(masked), BATCH):
+                    _learn(own, seen, codes, masked[i:i + BATCH], rate)
                 learned += len(masked)
         if learned:
             names = list(own)
