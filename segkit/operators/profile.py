@@ -287,7 +287,7 @@ def kernel_density(long: DataFrame, spark: SparkSession, points: int = 200) -> D
     step = {c: (hi[c] - lo[c]) / (points - 1) for c in stats}
     norm = {c: 1.0 / (stats[c]["n"] * bw[c] * math.sqrt(2.0 * math.pi)) for c in stats}
     grouped = (long.where(F.col("column").isin(list(stats)))
-               .groupBy("column", "value").agg(F.count(F.lit(1)).alias("w")))
+               .groupBy("column", "value").agg(F.sum(_weight(long)).alias("w")))
     h, first, st, last = _by_column(bw), _by_column(lo), _by_column(step), _by_column(hi)
 
     def grid_x(j: Column) -> Column:
