@@ -16,6 +16,8 @@ from pyspark.sql import Window
 VERSION = "WARC/1.1\r\n"
 BREAK = "\r\n\r\n"
 PAGE = "urn:x-page:"
+#: Keys of revisits, and of records in pieces, that are sent to every task; with more, the texts are shuffled to them.
+BROADCAST_KEYS = 1 << 18
 _BASE32HEX, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -26,6 +28,12 @@ def sha1_base32(data: Column) -> Column:
     return F.translate(F.upper(F.concat(*groups)), _BASE32HEX, _BASE32)
 
 
+def _sent_if_few(keys: DataFrame) -> DataFrame:
+    """``keys``, computed once and marked for broadcast if they are few enough."""
+    keys = keys.checkpoint()
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def write_pages(pages: DataFrame, path: str, min_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write one record per row of ``pages`` (page_id, url, html) as uncompressed archives under ``path``.
 
@@ -41,11 +49,12 @@ def write_pages(pages: DataFrame, path: str, min_bytes: int = 0, date: str = "19
                         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     sums = rows.select("page_id", sha1_base32(F.col("html").cast("binary")).alias("digest"),
                        F.octet_length("html").alias("size"))
-    last = sums.where(F.col("size") >= min_bytes).groupBy("digest", "size").agg(F.max("page_id").alias("last"))
-    roles = (sums.where("page_id is not null").distinct().join(last, ["digest", "size"], "left")
-             .select("page_id", "digest", F.when(F.col("last") != F.col("page_id"), F.col("last")).alias("refers_to")))
+    last = (sums.where(F.col("size") >= min_bytes).groupBy("digest", "size")
+            .agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("first")).where("first < refers_to").drop("first"))
+    revisits = (sums.join(last, ["digest", "size"]).where("page_id < refers_to")
+                .select("page_id", "digest", "refers_to").distinct())
     rows = (rows.withColumn("digest", sha1_base32(F.col("html").cast("binary")))
-            .join(roles, ["page_id", "digest"], "left"))
+            .join(_sent_if_few(revisits), ["page_id", "digest"], "left"))
     line = "\r\n"
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -140,9 +149,10 @@ def read_records(spark: SparkSession, path: str, scratch: str, payloads: bool =
     whole = F.lit(False) if payloads else ~F.coalesce(F.max(F.when(F.col("real"), cut)).over(
         Window.partitionBy("file", "owner")), F.lit(True))
     owned = owned.withColumn("whole", whole)
-    parts = owned.where("not whole and owner is not null").select("file", "part", "bytes", "mark", "at", "owner")
-    texts = _pieces(spark, path).dropDuplicates(["file", "part", "bytes", "mark"])
-    joined = (parts.join(texts, ["file", "part", "bytes", "mark"]).groupBy("file", "owner")
+    parts = owned.where("not whole and owner is not null").select("file", "part", "bytes", "mark", "at", "owner").checkpoint()
+    key = ["file", "part", "bytes", "mark"]
+    texts = _pieces(spark, path).join(_sent_if_few(parts.select(*key).distinct()), key, "left_semi").dropDuplicates(key)
+    joined = (parts.join(texts, key).groupBy("file", "owner")
               .agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("_all"))
               .select(F.array_join("_all.value", VERSION).alias("value")))
     rest = _parsed(joined)
