@@ -8,7 +8,7 @@ the model itself, so every report lists every cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,17 +100,26 @@ def cluster_centroids_unscaled(spark: SparkSession, tables_dir: str, model_id: i
     return spark.createDataFrame(rows, schema).select("cluster", *C.NUTRIENTS)
 
 
+def _nutrient_scaler(model: CentroidModel) -> Scaler:
+    """The model's scaler, or an error if it is not one of the nutrient columns."""
+    if sorted(model.scaler.features) != sorted(C.NUTRIENTS):
+        raise ValueError(f"saved scaler features {list(model.scaler.features)} do not match {list(C.NUTRIENTS)}")
+    return model.scaler
+
+
+def scaled_vector(model: CentroidModel) -> Column:
+    """The nutrient columns of a clean row, scaled and ordered as the model's scaler says."""
+    return F.array(*_nutrient_scaler(model).z_columns())
+
+
 def score_clean_rows(clean: DataFrame, model: CentroidModel) -> DataFrame:
     """Clean rows scaled with the model's scaler and assigned to its nearest centroid.
 
     Each nutrient is scaled with the scaler entry of the same feature name;
     the vector compared with the centroids follows the scaler's positions.
     """
-    scaler = model.scaler
+    scaler = _nutrient_scaler(model)
     position = {f: i for i, f in enumerate(scaler.features)}
-    missing = [c for c in C.NUTRIENTS if c not in position]
-    if missing or len(position) != len(C.NUTRIENTS):
-        raise ValueError(f"saved scaler features {list(scaler.features)} do not match {list(C.NUTRIENTS)}")
     z_name = dict(zip(C.NUTRIENTS, Z_NAMES))
     scored = clean.select("code", *[scaler.z(position[c], F.col(c)).alias(z_name[c]) for c in C.NUTRIENTS],
                           *C.NUTRIENTS)

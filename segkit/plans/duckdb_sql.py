@@ -187,6 +187,30 @@ NUTRIENT_MEANS_BY_CLUSTER_SQL = (
     "ON p.cluster = m.cluster GROUP BY m.cluster")
 
 
+def _clusters(table: str, keep: str) -> str:
+    """Clean rows of an export with ``keep``, their nutrients and their cluster under the saved model."""
+    typed = f"SELECT {keep}, {', '.join(f'{_num(c)} AS {c}' for c in _N)} FROM {table}"
+    scaled = (f"SELECT {keep}, {', '.join(_N)}, [z_fat, z_carbs, z_protein] AS v, row_number() OVER () AS rid FROM ("
+              f"SELECT p.*, {_z('p', 's')} FROM ({typed}) p, {_saved_scaler(7001)} s WHERE {' AND '.join(_ok(c) for c in _N)})")
+    return _nearest(scaled, 7001, f"rid, {keep}, {', '.join(_N)}")
+
+
+NUTRISCORE_BY_CLUSTER_SQL = (
+    "SELECT cluster::INTEGER AS cluster, grade, count(*) AS rows, count(*) / sum(count(*)) OVER (PARTITION BY cluster) AS share "
+    f"FROM (SELECT cluster, lower(nutriscore_grade) AS grade FROM ({_clusters('product_rows', 'nutriscore_grade')})) "
+    "GROUP BY cluster, grade")
+
+
+def _latest_clusters(table: str) -> str:
+    return (f"SELECT code, cluster::INTEGER AS cluster FROM ({_clusters(table, 'code, last_modified_datetime')}) QUALIFY "
+            f"row_number() OVER (PARTITION BY code ORDER BY last_modified_datetime DESC, {', '.join(_N)}) = 1")
+
+
+PRODUCT_CLUSTER_CHANGES_SQL = (
+    "SELECT code, o.cluster AS old_cluster, n.cluster AS new_cluster "
+    f"FROM ({_latest_clusters('product_rows')}) o FULL JOIN ({_latest_clusters('next_product_rows')}) n USING (code)")
+
+
 def _quartile_rows(src: str) -> str:
     parts = []
     for c in _N:

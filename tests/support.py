@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("product_rows", "ingredient_texts", "mart_rows", "saved_centroids", "saved_scalers")
+TABLES = ("product_rows", "next_product_rows", "ingredient_texts", "mart_rows", "saved_centroids", "saved_scalers")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from segkit.plans import cleaning, clustering, duckdb_sql as Q, mart, profiling, streams, text
+from segkit.plans import cleaning, clustering, duckdb_sql as Q, mart, model_reports, profiling, streams, text
 from tests.support import assert_same_rows, duck
 
 CASES = {
@@ -32,6 +32,8 @@ CASES = {
     "score_products_with_saved_model": (clustering.score_products_with_saved_model,
                                         Q.SCORE_PRODUCTS_WITH_SAVED_MODEL_SQL),
     "nutrient_means_by_cluster": (clustering.nutrient_means_by_cluster, Q.NUTRIENT_MEANS_BY_CLUSTER_SQL),
+    "nutriscore_by_cluster": (model_reports.nutriscore_by_cluster, Q.NUTRISCORE_BY_CLUSTER_SQL),
+    "product_cluster_changes": (model_reports.product_cluster_changes, Q.PRODUCT_CLUSTER_CHANGES_SQL),
     "summary_stats_exact": (profiling.summary_stats_exact, Q.SUMMARY_STATS_EXACT_SQL),
     "sample_summary_stats": (profiling.sample_summary_stats, Q.SAMPLE_SUMMARY_STATS_SQL),
     "sample_products_keyed": (profiling.sample_products_keyed, Q.SAMPLE_PRODUCTS_KEYED_SQL),
