@@ -16,21 +16,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_WORDS = 5
-_SPACE = " \t\x0b\x0c\r"
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.btrim(line, F.lit(_SPACE)), r"[\x20\x09\x0B-\x0D]+")
+    """Words of a line.  Splitting at a single plain space spares a regular expression, which takes far longer."""
+    for blank in "\t\x0b\x0c\r":
+        line = F.replace(line, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
-def _halves(words: Column, n: Column) -> Column:
-    """Keys of the halves by which a line meets one of its own length, one word longer or one word shorter."""
-    out = []
-    for length in (n, n - 1):
-        head = F.floor(length / 2).cast("int")
-        tail = (length - head).cast("int")
-        out += [F.xxhash64(F.lit("head"), F.slice(words, 1, head)), F.xxhash64(F.lit("tail"), F.slice(words, -tail, tail))]
-    return F.array_distinct(F.array(*out))
+def _halves(words: Column) -> Column:
+    """Keys of the halves by which a line meets one of its own length, one word longer or one word shorter.
+
+    Those are the halves of the line's length and of one word less; one half is in both.
+    """
+    head = lambda n: F.xxhash64(F.lit("head"), F.slice(words, 1, n))
+    tail = lambda n: F.xxhash64(F.lit("tail"), F.slice(words, -n, n))
+    half, rest = F.floor(F.size(words) / 2).cast("int"), F.ceil(F.size(words) / 2).cast("int")
+    return F.array(head(half), tail(rest), F.when(half == rest, head(half - 1)).otherwise(tail(half)))
 
 
 def _variants(words: Column) -> Column:
@@ -73,10 +76,12 @@ def remove_repeated_lines(docs: DataFrame, scratch: str, min_words: int = MIN_WO
     spark = docs.sparkSession
     docs = docs.drop("lines_removed").withColumn("_mark", F.xxhash64("text"))
     own = docs.select(F.col("doc_id").alias("_doc"), F.col("_mark").alias("_text"), "text")
+    # As output of a generator the words are split once, not again for the filter.
     lines = (own.select("_doc", "_text", F.posexplode(F.split("text", "\n")).alias("_line", "_value"))
-             .withColumn("_words", _words(F.col("_value"))).withColumn("_n", F.size("_words")).where(F.col("_n") >= min_words))
+             .select("_doc", "_text", "_line", F.inline(F.array(F.struct(_words(F.col("_value")).alias("_words")))))
+             .where(F.size("_words") >= min_words))
     lines.select("_doc", "_text", "_line", F.xxhash64("_words").alias("_same"),
-                 F.when(F.lit(True), _halves(F.col("_words"), F.col("_n"))).alias("_halves")).write.parquet(scratch)
+                 _halves(F.col("_words")).alias("_halves")).write.parquet(scratch)
     kept = spark.read.parquet(scratch)
 
     place = F.struct(F.col("_doc").isNull().alias("last"), "_doc", "_text", "_line")
