@@ -75,7 +75,8 @@ def find_credentials(docs: DataFrame, scope: int = 200) -> DataFrame:
     near = parts.where("role != 'address'").select(
         F.col("doc_id").alias("near_doc"), F.col("mark").alias("near_mark"), F.col("start").alias("near_start"),
         F.col("end").alias("near_end"), F.col("role").alias("near_role"), F.explode(bins).alias("near_bin"))
-    open_ = parts.where("kind > 2").withColumn("bin", F.floor(F.col("start") / scope))
+    own_bins = F.sequence(F.floor(F.col("start") / scope), F.floor((F.col("end") - 1) / scope))
+    open_ = parts.where("kind > 2").withColumn("bin", F.explode(own_bins))
     close = ((F.col("mark") == F.col("near_mark")) & F.col("doc_id").eqNullSafe(F.col("near_doc"))
              & (F.col("bin") == F.col("near_bin")) & (F.col("near_start") < F.col("end") + scope)
              & (F.col("near_end") > F.col("start") - scope))
