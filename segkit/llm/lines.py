@@ -5,6 +5,7 @@ neighbourhoods: a line with one word left out equals the other line, or the
 other line with a word left out at the same place.  Each such variant is a
 hashed key; all lines under one key are within one edit of each other, so every
 line needs to be compared with the earliest of them only, never with all.
+Lines of few words, where one word makes a large part, are removed as exact copies only.
 
 Two lines one edit apart agree on their first or on their last half.  So only
 lines that share a half with a different line emit variants; none is lost.
@@ -67,9 +68,9 @@ def remove_repeated_lines(docs: DataFrame, scratch: str, min_words: int = MIN_WO
     Lines end at a line feed.  A line is a repeat if an earlier line has the same
     words, or the same words but for one changed, added or left out.  Earlier
     means a smaller doc_id, then a smaller place in the text; rows without a doc_id
-    come last.  Lines of fewer than ``min_words`` words always stay, so one edit
-    means a similarity of at least 1 - 1 / min_words.  Null and empty texts stay as
-    they are.  Rows that repeat another row entirely count as the same document.
+    come last.  Lines of fewer than ``min_words`` words go only if an earlier line has
+    the same words, so one edit means a similarity of at least 1 - 1 / min_words.
+    Blank lines always stay.  Null and empty texts stay as they are.  Rows that repeat another row entirely count as the same document.
     Other columns pass through; a column named lines_removed is replaced.  Keys
     of the lines are written to the new folder ``scratch``, which all executors share.
     """
@@ -79,9 +80,9 @@ def remove_repeated_lines(docs: DataFrame, scratch: str, min_words: int = MIN_WO
     # As output of a generator the words are split once, not again for the filter.
     lines = (own.select("_doc", "_text", F.posexplode(F.split("text", "\n")).alias("_line", "_value"))
              .select("_doc", "_text", "_line", F.inline(F.array(F.struct(_words(F.col("_value")).alias("_words")))))
-             .where(F.size("_words") >= min_words))
+             .where(F.size("_words") > 0))
     lines.select("_doc", "_text", "_line", F.xxhash64("_words").alias("_same"),
-                 _halves(F.col("_words")).alias("_halves")).write.parquet(scratch)
+                 F.when(F.size("_words") >= min_words, _halves(F.col("_words"))).alias("_halves")).write.parquet(scratch)
     kept = spark.read.parquet(scratch)
 
     place = F.struct(F.col("_doc").isNull().alias("last"), "_doc", "_text", "_line")
