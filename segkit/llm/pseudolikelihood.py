@@ -2,12 +2,13 @@
 
 A small network predicts a word from the words on both sides.  A document's
 score is the sum over all its words of the log-probability of the word given its
-neighbours.  Words are hashed to 64 x 64 classes; the network predicts the first
-digit, then the second given the first.
+neighbours.  Words are hashed to four digits of base 64, so that nearly every word
+has a class of its own; the network predicts each digit given the ones before.
 
-Training runs where the text is: each partition trains its own copy on masked
-words of all its documents, and Spark averages the copies.  Only the averaged
-network, whose size is fixed, comes to the driver.
+Training runs where the text is: each partition trains its own copy on every
+word of all its documents, masked in turn, and Spark averages the copies.  What
+belongs to one word or class is averaged over the copies that met it.  Only the
+averaged network, whose size is fixed, comes to the driver.
 """
 
 from __future__ import annotations
@@ -19,22 +20,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segkit.llm.words import Words, mix, text_chunks
+from segkit.llm.words import Words, text_chunks
 
 DIGIT = 64
+DIGITS = 4
 WIDTH = 32
 REACH = 3
-BATCH = 8192
-#: One word in so many is masked and learned from, in every document.
-MASKED = 16
-_SHAPES = {"left": (DIGIT * DIGIT + 1, WIDTH), "right": (DIGIT * DIGIT + 1, WIDTH), "high": (WIDTH, DIGIT),
-           "high_bias": (DIGIT,), "given": (DIGIT, WIDTH), "low": (WIDTH, DIGIT), "low_bias": (DIGIT, DIGIT)}
+BATCH = 2048
+#: Rows of one part of the network that travel together.
+PIECE = 4096
+#: Neighbours are told apart by their first two digits; one more class stands for the blanks around a text.
+NEIGHBOURS = DIGIT ** 2
+_SHAPES = {"left": (NEIGHBOURS + 1, WIDTH), "right": (NEIGHBOURS + 1, WIDTH)}
+for _i in range(DIGITS):
+    _SHAPES |= {f"given{_i}": (DIGIT ** _i, WIDTH), f"digit{_i}": (WIDTH, DIGIT), f"bias{_i}": (1, DIGIT)}
 Model = dict[str, np.ndarray]
 
 
 def new_model() -> Model:
     rng = np.random.default_rng(11)
-    return {k: (rng.normal(0, 0.05, s) if len(s) == 2 and "bias" not in k else np.zeros(s)).astype(np.float32)
+    return {k: (np.zeros(s) if "bias" in k else rng.normal(0, 0.05, s)).astype(np.float32)
             for k, s in _SHAPES.items()}
 
 
@@ -42,8 +47,8 @@ def _codes(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Word classes with ``REACH`` blanks around each text, and the place of each word among them."""
     row = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     at = np.arange(len(words.hashes)) + (row + 1) * REACH
-    codes = np.full(len(words.hashes) + len(words.first) * REACH, DIGIT * DIGIT, np.int32)
-    codes[at] = words.hashes >> np.uint64(52)
+    codes = np.full(len(words.hashes) + len(words.first) * REACH, DIGIT ** DIGITS, np.int32)
+    codes[at] = words.hashes >> np.uint64(64 - 6 * DIGITS)
     return codes, at
 
 
@@ -53,85 +58,106 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _context(model: Model, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    total = np.zeros((len(at), WIDTH), np.float32)
-    for j in range(1, REACH + 1):
-        total += model["left"][codes[at - j]]
-        total += model["right"][codes[at + j]]
+def _neighbours(codes: np.ndarray, at: np.ndarray, side: int) -> np.ndarray:
+    """Classes of the ``REACH`` neighbours on one side (-1 or 1) of each word."""
+    return codes[at[:, None] + side * np.arange(1, REACH + 1)] // DIGIT ** (DIGITS - 2)
+
+
+def _context(model: Model, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    total = np.zeros((len(left), WIDTH), np.float32)
+    for j in range(REACH):
+        total += model["left"][left[:, j]]
+        total += model["right"][right[:, j]]
     return np.tanh(total, out=total)
 
 
+def _digits(code: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Number of each digit, the digits before it as one number, and the digit."""
+    for i in range(DIGITS):
+        rest = code // DIGIT ** (DIGITS - 1 - i)
+        yield i, rest // DIGIT, rest % DIGIT
+
+
 def log_probabilities(model: Model, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Log-probability of the words at ``at`` given their neighbours on both sides."""
-    out = np.empty(len(at))
-    for i in range(0, len(at), BATCH):
-        here = at[i:i + BATCH]
-        context, code, n = _context(model, codes, here), codes[here], np.arange(len(here))
-        high, low = code // DIGIT, code % DIGIT
-        first = _log_softmax(context @ model["high"] + model["high_bias"])[n, high]
-        context += model["given"][high]
-        out[i:i + BATCH] = first + _log_softmax(context @ model["low"] + model["low_bias"][high])[n, low]
+    out = np.zeros(len(at))
+    for j in range(0, len(at), BATCH):
+        here = at[j:j + BATCH]
+        context, n = _context(model, _neighbours(codes, here, -1), _neighbours(codes, here, 1)), np.arange(len(here))
+        for i, before, digit in _digits(codes[here]):
+            hidden = context + model[f"given{i}"][before]
+            out[j:j + BATCH] += _log_softmax(hidden @ model[f"digit{i}"] + model[f"bias{i}"])[n, digit]
     return out
 
 
-def _learn(model: Model, seen: Model, codes: np.ndarray, at: np.ndarray, rate: float) -> None:
-    """One step of adaptive gradient descent on the words at ``at``."""
-    context, code, n = _context(model, codes, at), codes[at], np.arange(len(at))
-    high, low = code // DIGIT, code % DIGIT
-    second = context + model["given"][high]
-    d_high = np.exp(_log_softmax(context @ model["high"] + model["high_bias"]))
-    d_low = np.exp(_log_softmax(second @ model["low"] + model["low_bias"][high]))
-    d_high[n, high] -= 1
-    d_low[n, low] -= 1
-    step = {k: np.zeros_like(v) for k, v in model.items()}
-    step["high"], step["high_bias"], step["low"] = context.T @ d_high, d_high.sum(0), second.T @ d_low
-    np.add.at(step["low_bias"], high, d_low)
-    d_second = d_low @ model["low"].T
-    np.add.at(step["given"], high, d_second)
-    d_context = (d_high @ model["high"].T + d_second) * (1 - context ** 2)
-    for j in range(1, REACH + 1):
-        np.add.at(step["left"], codes[at - j], d_context)
-        np.add.at(step["right"], codes[at + j], d_context)
-    for k, g in step.items():
+def _by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``rows`` and the sum of the values of each."""
+    order = np.argsort(rows, kind="stable")
+    ordered = rows[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return ordered[first], np.add.reduceat(values[order], first, axis=0)
+
+
+def _learn(model: Model, seen: Model, uses: Model, codes: np.ndarray, at: np.ndarray, rate: float) -> None:
+    """One step of adaptive gradient descent on the words at ``at``; ``uses`` counts the steps of each row."""
+    left, right, n = _neighbours(codes, at, -1), _neighbours(codes, at, 1), np.arange(len(at))
+    context = _context(model, left, right)
+    d_context, steps = np.zeros_like(context), {}
+    for i, before, digit in _digits(codes[at]):
+        hidden = context + model[f"given{i}"][before]
+        d_digit = np.exp(_log_softmax(hidden @ model[f"digit{i}"] + model[f"bias{i}"]))
+        d_digit[n, digit] -= 1
+        d_hidden = d_digit @ model[f"digit{i}"].T
+        d_context += d_hidden
+        steps[f"given{i}"] = _by_row(before, d_hidden)
+        steps[f"digit{i}"] = slice(None), hidden.T @ d_digit
+        steps[f"bias{i}"] = slice(None), d_digit.sum(0, keepdims=True)
+    d_context *= 1 - context ** 2
+    for side, rows in (("left", left), ("right", right)):
+        steps[side] = _by_row(rows.ravel(), np.repeat(d_context, REACH, 0))
+    for k, (rows, g) in steps.items():
         g /= len(at)
-        seen[k] += g * g
-        model[k] -= rate * g / (np.sqrt(seen[k]) + 1e-6)
+        seen[k][rows] += g * g
+        uses[k][rows] += 1
+        model[k][rows] -= rate * g / (np.sqrt(seen[k][rows]) + 1e-6)
 
 
-def _trainer(model, rate: float, turn: int):
+def _trainer(model, rate: float):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = {k: v.copy() for k, v in model.value.items()}
         seen = {k: np.zeros_like(v) for k, v in own.items()}
-        learned = 0
+        uses = {k: np.zeros(len(v), np.float32) for k, v in own.items()}
         for batch in batches:
             for words in text_chunks(batch.column(0)):
                 codes, at = _codes(words)
-                # the mask depends on the word and its place, so a rerun picks the same words
-                place = np.arange(len(at)).astype(np.uint64) + np.uint64(turn)
-                masked = at[mix(words.hashes + place) % np.uint64(MASKED) == 0]
-                for i in range(0, len(masked), BATCH):
-                    _learn(own, seen, codes, masked[i:i + BATCH], rate)
-                learned += len(masked)
-        if learned:
-            names = list(own)
-            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([learned] * len(names), pa.int64()),
-                                              pa.array([own[k].tobytes() for k in names], pa.binary())],
-                                             ["name", "learned", "weights"])
+                for i in range(0, len(at), BATCH):
+                    _learn(own, seen, uses, codes, at[i:i + BATCH], rate)
+        for k in own:
+            for i in range(0, len(own[k]), PIECE):
+                met = uses[k][i:i + PIECE]
+                if met.any():  # rows that were not met differ by zeros, which compress well
+                    change = own[k][i:i + PIECE] - model.value[k][i:i + PIECE]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([k]), pa.array([i], pa.int32()), pa.array([met.tobytes()], pa.binary()),
+                         pa.array([change.tobytes()], pa.binary())], ["name", "start", "uses", "change"])
     return train
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the copies of each part of the network, weighted by the words they learned from."""
-    total: dict[str, np.ndarray] = {}
-    count: dict[str, int] = {}
+    """Average what the copies changed in each row of the network, weighted by their steps on that row."""
+    total: dict[tuple[str, int], np.ndarray] = {}
+    count: dict[tuple[str, int], np.ndarray] = {}
     for batch in batches:
-        for name, learned, weights in zip(*(c.to_pylist() for c in batch.columns)):
-            part = np.frombuffer(weights, np.float32).astype(np.float64) * learned
-            total[name] = total.get(name, 0) + part
-            count[name] = count.get(name, 0) + learned
-    for name in total:
-        mean = (total[name] / count[name]).astype(np.float32)
-        yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([mean.tobytes()], pa.binary())], ["name", "weights"])
+        for i in range(len(batch)):
+            name, start, uses, change = (c[i].as_py() for c in batch.columns)
+            weight = np.frombuffer(uses, np.float32).astype(np.float64)[:, None]
+            part = np.frombuffer(change, np.float32).reshape(len(weight), -1) * weight
+            total[name, start] = total.get((name, start), 0) + part
+            count[name, start] = count.get((name, start), 0) + weight
+    for (name, start), part in total.items():
+        mean = (part / np.maximum(count[name, start], 1)).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([start], pa.int32()), pa.array([mean.tobytes()], pa.binary())],
+                                         ["name", "start", "change"])
 
 
 def fit(docs: DataFrame, turns: int = 2, rate: float = 0.1) -> Model:
@@ -139,10 +165,13 @@ def fit(docs: DataFrame, turns: int = 2, rate: float = 0.1) -> Model:
     spark, model = docs.sparkSession, new_model()
     texts = docs.select(F.col("text").cast("string").alias("text")).where("text is not null")
     for turn in range(turns):
-        copies = texts.mapInArrow(_trainer(spark.sparkContext.broadcast(model), rate / (turn + 1), turn),
-                                  "name string, learned long, weights binary")
-        merged = copies.repartition("name").mapInArrow(_average, "name string, weights binary").collect()
-        model = model | {r.name: np.frombuffer(bytes(r.weights), np.float32).reshape(_SHAPES[r.name]) for r in merged}
+        copies = texts.mapInArrow(_trainer(spark.sparkContext.broadcast(model), rate / (turn + 1)),
+                                  "name string, start int, uses binary, change binary")
+        merged = copies.repartition("name", "start").mapInArrow(_average, "name string, start int, change binary").collect()
+        model = {k: v.copy() for k, v in model.items()}
+        for r in merged:
+            change = np.frombuffer(r.change, np.float32).reshape(-1, _SHAPES[r.name][1])
+            model[r.name][r.start:r.start + len(change)] += change
     return model
 
 
