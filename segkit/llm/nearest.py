@@ -5,14 +5,16 @@ vector; the signed axis nearest to it is its bucket.  Several tables use
 different rotations.  A query looks into the buckets of its nearest axes in every
 table, and what it finds there is ranked by exact inner products.
 
-The measure is the inner product, and vectors may differ in length.  They are
-first scaled by the longest one and given one more coordinate that makes them
-unit vectors, which keeps the order of inner products with any query.
+The measure is the inner product, and vectors may differ in length.  Rows are
+sorted into bands of similar length, each with buckets of its own, and a query
+looks into every band.  Long vectors can be among the best at wider angles, so
+the fewer rows a band has, the more of its buckets a query visits.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from pyspark.sql import Window
 
 TABLES = 16
 PROBES = 10
+#: Ratio of the lengths at which one band ends and the next begins.
+BAND = 1.1
 #: Rows of one bucket that one group of a task's work holds; larger buckets are dealt to several.
 BUCKET_ROWS = 1 << 15
 _MATCHES = "query_id long, ids array<long>, scores array<double>"
@@ -52,31 +56,54 @@ def _axes(x: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argsort(-signed, axis=1, kind="stable")[:, :probes] if probes > 1 else signed.argmax(1)[:, None]
 
 
-def _hasher(longest: float, tables: int, probes: int, sizes: dict[int, int]):
-    """(id, vector) to (bucket, share, id, vector): rows of the index with one probe, queries with several."""
+def _unit(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors scaled to length one, and the band of lengths that each was in."""
+    largest = np.abs(x).max(1, keepdims=True)
+    x = x / largest
+    norm = np.sqrt((x ** 2).sum(1, keepdims=True))
+    return x / norm, np.rint((np.log(largest) + np.log(norm))[:, 0] / np.log(BAND)).astype(np.int64) + 4096
+
+
+class _Buckets(NamedTuple):
+    """Buckets that hold rows, in order, the shares of each, and the rows in each band of each width."""
+
+    ids: np.ndarray
+    shares: np.ndarray
+    bands: dict[int, dict[int, int]]
+
+
+def _hasher(tables: int, probes: int = 0, known: _Buckets | None = None):
+    """(id, vector) to (bucket, share, id, vector): rows of the index without probes, queries with some."""
+    def buckets(padded: np.ndarray, band: np.ndarray, width: int, table: int) -> np.ndarray:
+        base = (width * tables + table) << 32
+        if not probes:
+            return base + (band[:, None] << 19) + _axes(padded, table, 1)
+        axes, sizes = _axes(padded, table, 2 * padded.shape[1]), known.bands.get(width, {})
+        most = max(sizes.values(), default=0)
+        reach = {b: int(np.ceil(probes * np.sqrt(most / n))) for b, n in sizes.items()}
+        return np.concatenate([np.zeros((len(axes), 0), np.int64)] + [base + (b << 19) + axes[:, :r] for b, r in reach.items()], 1)
+
     def hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, widths = batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy()
             for width in np.unique(widths):
                 at = np.flatnonzero(widths == width)
-                x = _matrix(batch.column(1).take(pa.array(at)))
+                x, band = _unit(_matrix(batch.column(1).take(pa.array(at))))
                 padded = np.zeros((len(x), 1 << int(width).bit_length()))
-                if probes == 1:
-                    padded[:, :width] = x / longest
-                    padded[:, width] = np.sqrt(np.maximum(0, 1 - (padded ** 2).sum(1)))
-                else:
-                    padded[:, :width] = x / np.sqrt((x ** 2).sum(1))[:, None]
+                padded[:, :width] = x
                 for table in range(tables):
-                    axes = _axes(padded, table, probes)
-                    bucket = ((int(width) * tables + table) << 32) + axes
-                    row = np.repeat(at, axes.shape[1])
-                    bucket = bucket.ravel().astype(np.int64)
-                    shares = np.array([sizes.get(int(b), 1) for b in bucket])
-                    if probes == 1:
-                        share = ids[row] % shares
-                    else:  # a query visits all shares of a bucket
-                        row, bucket = np.repeat(row, shares), np.repeat(bucket, shares)
-                        share = np.arange(len(row)) - np.repeat(np.cumsum(shares) - shares, shares)
+                    bucket = buckets(padded, band, int(width), table)
+                    row, bucket = np.repeat(at, bucket.shape[1]), bucket.ravel()
+                    share = np.zeros(len(row), np.int64)
+                    if known:
+                        place = np.minimum(np.searchsorted(known.ids, bucket), len(known.ids) - 1)
+                        held = known.ids[place] == bucket
+                        row, bucket, shares = row[held], bucket[held], known.shares[place[held]]
+                        if not probes:
+                            share = ids[row] % shares
+                        else:  # a query visits all shares of a bucket
+                            row, bucket = np.repeat(row, shares), np.repeat(bucket, shares)
+                            share = np.arange(len(row)) - np.repeat(np.cumsum(shares) - shares, shares)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(bucket), pa.array(share.astype(np.int32)), pa.array(ids[row]),
                          batch.column(1).take(pa.array(row))], ["bucket", "share", "id", "vector"])
@@ -152,14 +179,18 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = TAB
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"),
                           is_query.alias("asks")).where(F.col("id").isNotNull() & usable(F.col("vector")))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    longest, n = rows.agg(F.max(norm), F.count("*")).first()
     index, queries = rows.select("id", "vector"), rows.where("asks").select("id", "vector").dropDuplicates(["id"])
     shape = "bucket long, share int, id long, vector array<double>"
-    counted = index.mapInArrow(_hasher(longest or 1.0, tables, 1, {}), shape).groupBy("bucket").count()
-    sizes = {r.bucket: -(-r["count"] // BUCKET_ROWS) for r in counted.where(F.col("count") > BUCKET_ROWS).collect()}
-    found = _ranked(index.mapInArrow(_hasher(longest or 1.0, tables, 1, sizes), shape),
-                    queries.mapInArrow(_hasher(longest or 1.0, tables, probes, sizes), shape), k).checkpoint()
+    counts = sorted(index.mapInArrow(_hasher(tables), shape).groupBy("bucket").count().collect())
+    bands: dict[int, dict[int, int]] = {}
+    for bucket, count in counts:
+        if (bucket >> 32) % tables == 0:  # every table holds all rows
+            sizes = bands.setdefault((bucket >> 32) // tables, {})
+            sizes[bucket >> 19 & 8191] = sizes.get(bucket >> 19 & 8191, 0) + count
+    n = sum(sum(sizes.values()) for sizes in bands.values())
+    known = _Buckets(np.array([b for b, _ in counts], np.int64), np.array([-(-c // BUCKET_ROWS) for _, c in counts], np.int64), bands)
+    found = _ranked(index.mapInArrow(_hasher(tables, 0, known), shape),
+                    queries.mapInArrow(_hasher(tables, probes, known), shape), k).checkpoint()
 
     full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
     short = queries.join(full, "id", "left_anti").checkpoint()
