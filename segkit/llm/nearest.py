@@ -22,11 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from segkit.llm.words import mix
+
 TABLES = 16
 PROBES = 10
 #: Ratio of the lengths at which one band ends and the next begins.
 BAND = 1.1
-#: Rows of one bucket that one group of a task's work holds; larger buckets are dealt to several.
+#: Rows, and queries, of one bucket that one group of a task's work holds; larger buckets are dealt to several.
 BUCKET_ROWS = 1 << 15
 _MATCHES = "query_id long, ids array<long>, scores array<double>"
 
@@ -65,10 +67,11 @@ def _unit(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Buckets(NamedTuple):
-    """Buckets that hold rows, in order, the shares of each, and the rows in each band of each width."""
+    """Buckets that hold rows, in order, the shares of their rows and of their queries, and the rows in each band of each width."""
 
     ids: np.ndarray
     shares: np.ndarray
+    asks: np.ndarray
     bands: dict[int, dict[int, int]]
 
 
@@ -98,12 +101,13 @@ def _hasher(tables: int, probes: int = 0, known: _Buckets | None = None):
                     if known:
                         place = np.minimum(np.searchsorted(known.ids, bucket), len(known.ids) - 1)
                         held = known.ids[place] == bucket
-                        row, bucket, shares = row[held], bucket[held], known.shares[place[held]]
-                        if not probes:
-                            share = ids[row] % shares
-                        else:  # a query visits all shares of a bucket
-                            row, bucket = np.repeat(row, shares), np.repeat(bucket, shares)
-                            share = np.arange(len(row)) - np.repeat(np.cumsum(shares) - shares, shares)
+                        row, bucket, shares, asks = row[held], bucket[held], known.shares[place[held]], known.asks[place[held]]
+                        mine, others = (asks, shares) if probes else (shares, asks)
+                        own = (mix(ids[row].astype(np.uint64)) % mine.astype(np.uint64)).astype(np.int64)
+                        # each share of the rows meets each share of the queries
+                        row, bucket, own, asks = (np.repeat(v, others) for v in (row, bucket, own, asks))
+                        other = np.arange(len(row)) - np.repeat(np.cumsum(others) - others, others)
+                        share = other * asks + own if probes else own * asks + other
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(bucket), pa.array(share.astype(np.int32)), pa.array(ids[row]),
                          batch.column(1).take(pa.array(row))], ["bucket", "share", "id", "vector"])
@@ -188,16 +192,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = TAB
             sizes = bands.setdefault((bucket >> 32) // tables, {})
             sizes[bucket >> 19 & 8191] = sizes.get(bucket >> 19 & 8191, 0) + count
     n = sum(sum(sizes.values()) for sizes in bands.values())
-    known = _Buckets(np.array([b for b, _ in counts], np.int64), np.array([-(-c // BUCKET_ROWS) for _, c in counts], np.int64), bands)
+    ids, sizes = np.array(counts, np.int64).reshape(-1, 2).T
+    known = _Buckets(ids, np.ones_like(ids), np.ones_like(ids), bands)
+    asked = queries.mapInArrow(_hasher(tables, probes, known), shape).groupBy("bucket").count()
+    asks = {r["bucket"]: -(-r["count"] // BUCKET_ROWS) for r in asked.where(F.col("count") > BUCKET_ROWS).collect()}
+    known = _Buckets(ids, -(-sizes // BUCKET_ROWS), np.array([asks.get(b, 1) for b in ids.tolist()], np.int64), bands)
     found = _ranked(index.mapInArrow(_hasher(tables, 0, known), shape),
                     queries.mapInArrow(_hasher(tables, probes, known), shape), k).checkpoint()
 
     full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
     short = queries.join(full, "id", "left_anti").checkpoint()
     if not short.isEmpty():
-        shares = 1 + n // BUCKET_ROWS
+        shares, asks = 1 + n // BUCKET_ROWS, 1 + short.count() // BUCKET_ROWS
+        part = lambda count: F.pmod(F.xxhash64("id"), F.lit(count))
+        each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("other")
         width = F.size("vector").cast("long").alias("bucket")
-        every = short.select(width, F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), "id", "vector")
-        again = _ranked(index.select(width, F.pmod("id", F.lit(shares)).cast("int").alias("share"), "id", "vector"), every, k)
+        every = short.select(width, each(shares), "id", "vector").withColumn("share", F.col("other") * asks + part(asks))
+        dealt = index.select(width, each(asks), "id", "vector").withColumn("share", part(shares) * asks + F.col("other"))
+        again = _ranked(*(side.withColumn("share", F.col("share").cast("int")).drop("other") for side in (dealt, every)), k)
         found = found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(again)
     return found.select("query_id", "rank", "vec_id", "score")
