@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segkit.llm import contamination, credentials, language, lines, mixture, nearest, neardup, pseudolikelihood, substrings, warc
+from segkit.llm import (contamination, credentials, divergence, language, lines, mixture, nearest, neardup, packing,
+                        pseudolikelihood, ranking, substrings, warc)
 from segkit.session import scratch_path
 from segkit.sources.tables import read_table
 
@@ -84,3 +85,19 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each document's words fit their neighbours, by a network trained on all documents."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return pseudolikelihood.score(docs, pseudolikelihood.fit(docs))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the words of each source lie from those of the others in its language, and what sets it apart."""
+    return divergence.compare_sources(read_table(spark, tables_dir, "documents"), scratch_path(spark, "frequent-terms"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return ranking.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"),
+                                  scratch_path(spark, "term-vectors"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token pieces, each with its place in a training sequence of 2048 tokens."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), scratch_path(spark, "pieces"))
