@@ -1,11 +1,11 @@
 """Ranked lexical search by posting lists cut into blocks of similar documents.
 
-Each task orders its documents by similarity and cuts every term's posting list
-into blocks of neighbours in that order.  A block's summary holds, for every
-term, the largest score that one of its documents gets for it.  The summary's
-score for an item is therefore at least that of any document in the block, and a
-block is skipped only if that bound is below the score that a document needs to
-be among the item's best.
+Each task puts similar documents into clusters, which cut every term's posting
+list into blocks.  A cluster's summary holds, for every term, the largest score
+that one of its documents gets for it.  The summary's score for an item is
+therefore at least that of any document in the block, and a block is skipped
+only if that bound is below the score that a document needs to be among the
+item's best.  Lists are skipped whole if their terms alone can't reach it.
 
 Only terms of the items are indexed, as no other term adds to a score.  All
 documents take part, and the result equals that of scoring them all.
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from segkit.llm.terms import term_table, terms_of, text_slices
 
-BLOCK = 32  # documents of a posting list under one summary
-SAMPLE = 2048  # documents scored in full first, to know which scores are too low from the start
+BLOCK = 32  # documents of a cluster
+SAMPLE = 2048  # documents searched first, to know which scores are too low from the start
 ITEM_BYTES = 1 << 22  # items are searched in groups of about this much text, the most that is sent to the tasks
 
 
@@ -86,63 +86,47 @@ def _sums(values: np.ndarray, start: np.ndarray) -> np.ndarray:
     return total[start[1:]] - total[start[:-1]]
 
 
-def _by_similarity(docs: Vectors) -> np.ndarray:
-    """Each document's place when documents are ordered by the most similar of some evenly spaced ones."""
+def _clusters(docs: Vectors) -> np.ndarray:
+    """The cluster of each document: runs of ``BLOCK`` documents, ordered by the most similar of some evenly spaced ones."""
     n, width = len(docs.ids), 64
     row = np.repeat(np.arange(n), np.diff(docs.first))
     sign = 1.0 - 2.0 * ((docs.term >> 6) & 1)
     flat = np.bincount(row * width + docs.term % width, weights=docs.score * sign, minlength=n * width).reshape(n, width)
     flat /= np.linalg.norm(flat, axis=1, keepdims=True) + 1e-9
     centre = flat[::max(1, math.isqrt(n))]
-    place = np.empty(n, np.int64)
-    place[np.argsort((flat @ centre.T).argmax(axis=1), kind="stable")] = np.arange(n)
-    return place
+    cluster = np.empty(n, np.int64)
+    cluster[np.argsort((flat @ centre.T).argmax(axis=1), kind="stable")] = np.arange(n) // BLOCK
+    return cluster
 
 
-class Blocks(NamedTuple):
-    """Posting lists cut into blocks: ``of_term[t]:of_term[t + 1]`` are the blocks of term t.
+class Index(NamedTuple):
+    """Posting lists, and the clusters of similar documents that cut each of them into blocks.
 
-    ``docs`` holds the documents of each block, ``term`` and ``most`` its summary.
+    ``docs[of_term[t]:of_term[t + 1]]`` are the documents of term t.  The summary of
+    cluster c is ``term`` and ``most`` from ``first[c]`` to ``first[c + 1]``; it is
+    shared by the blocks that the cluster makes of different lists.
     """
 
     of_term: np.ndarray
-    first_doc: np.ndarray
     docs: np.ndarray
+    cluster: np.ndarray
     first: np.ndarray
     term: np.ndarray
     most: np.ndarray
 
 
-def cut_into_blocks(docs: Vectors, wanted: np.ndarray) -> Blocks:
-    """Blocks and summaries of the posting lists of the ``wanted`` terms (a flag per term)."""
+def build_index(docs: Vectors, terms: int) -> Index:
+    """Posting lists of term numbers below ``terms``, clusters and their summaries."""
     row = np.repeat(np.arange(len(docs.ids)), np.diff(docs.first))
-    listed = np.flatnonzero(wanted[docs.term])
-    listed = listed[np.lexsort((_by_similarity(docs)[row[listed]], docs.term[listed]))]
-    term, members = docs.term[listed], row[listed]
-    list_start = np.searchsorted(term, np.arange(len(wanted) + 1))
-    nth = np.arange(len(term)) - list_start[term]
-    first_doc = np.append(np.flatnonzero(nth % BLOCK == 0), len(term))
-    of_term = np.searchsorted(first_doc[:-1], list_start)
-
-    first, terms, most = [np.zeros(1, np.int64)], [], []
-    sizes = np.cumsum(np.diff(docs.first)[members])
-    block = 0
-    while block < len(first_doc) - 1:  # a few million entries at a time
-        before = sizes[first_doc[block] - 1] if first_doc[block] else 0
-        stop = max(block + 1, int(np.searchsorted(sizes[first_doc[1:] - 1], before + (1 << 22), "right")))
-        rows = members[first_doc[block]:first_doc[stop]]
-        at, start = _entries(docs.first, rows)
-        of_block = np.repeat(np.repeat(np.arange(stop - block), np.diff(first_doc[block:stop + 1])), np.diff(start))
-        key = of_block * len(wanted) + docs.term[at]
-        order = np.argsort(key, kind="stable")
-        key, score = key[order], docs.score[at][order]
-        new = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        most.append(np.maximum.reduceat(score, new))
-        terms.append(key[new] % len(wanted))
-        first.append(first[-1][-1] + np.searchsorted(key[new], np.arange(1, stop - block + 1) * len(wanted)))
-        block = stop
-    join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
-    return Blocks(of_term, first_doc, members, join(first), join(terms), join(most))
+    by_term = np.argsort(docs.term, kind="stable")
+    cluster = _clusters(docs)
+    key = cluster[row] * terms + docs.term
+    order = np.argsort(key)
+    key = key[order]
+    new = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    return Index(np.searchsorted(docs.term[by_term], np.arange(terms + 1)), row[by_term], cluster,
+                 np.searchsorted(key[new], np.arange(cluster.max() + 2) * terms), key[new] % terms,
+                 np.maximum.reduceat(docs.score[order], new))
 
 
 def _essential(terms: np.ndarray, most: np.ndarray, needed: int) -> np.ndarray:
@@ -151,7 +135,7 @@ def _essential(terms: np.ndarray, most: np.ndarray, needed: int) -> np.ndarray:
     return terms[order[np.cumsum(most[order]) >= needed]]
 
 
-def _searcher(items: Items, weights: np.ndarray, documents: int, length: int, k: int, blocks: bool = True):
+def _searcher(items: Items, weights: np.ndarray, documents: int, length: int, k: int):
     """Each task's ``k`` best documents of every item."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         needed = items.needed.copy()
@@ -159,22 +143,18 @@ def _searcher(items: Items, weights: np.ndarray, documents: int, length: int, k:
         item = np.zeros(len(weights), np.int64)  # occurrences of each term in the item at hand
         for batch in batches:
             docs = _vectors(batch, weights, documents, length)
+            if not len(docs.term):
+                continue
+            index = build_index(docs, len(weights))
             most = np.zeros(len(weights), np.int64)
-            np.maximum.at(most, docs.term, docs.score)
-            essential = [_essential(t, times * most[t], low) for (t, times), low in zip(items.terms, needed)]
-            if blocks:
-                wanted = np.zeros(len(weights), bool)
-                wanted[np.concatenate([*essential, np.zeros(0, np.int64)]).astype(np.int64)] = True
-                index = cut_into_blocks(docs, wanted)
+            np.maximum.at(most, index.term, index.most)
             for i, (terms, times) in enumerate(items.terms):
                 item[terms] = times
-                rows = np.arange(len(docs.ids))
-                if blocks:
-                    chosen, _ = _entries(index.of_term, essential[i])
-                    at, start = _entries(index.first, chosen)
-                    bound = _sums(item[index.term[at]] * index.most[at], start)
-                    at, _ = _entries(index.first_doc, chosen[bound >= needed[i]])
-                    rows = np.unique(index.docs[at])
+                possible = _sums(item[index.term] * index.most, index.first) >= needed[i]  # of each cluster
+                at, _ = _entries(index.of_term, _essential(terms, times * most[terms], needed[i]))
+                listed = np.zeros(len(docs.ids), bool)
+                listed[index.docs[at]] = True
+                rows = np.flatnonzero(listed & possible[index.cluster])
                 at, start = _entries(docs.first, rows)
                 score = _sums(item[docs.term[at]] * docs.score[at], start)
                 item[terms] = 0
@@ -211,7 +191,7 @@ def _search(docs: DataFrame, rows: list[Row], k: int, path: str) -> DataFrame:
     bags = [(np.array(list(c), np.int64), np.array(list(c.values()), np.int64)) for c in counts]
     items = Items([r["item_id"] for r in rows], bags, np.ones(len(rows), np.int64))
     schema, known = "item int, doc_id long, score long", (weights, size["documents"], size["length"], k)
-    for r in (vectors.limit(SAMPLE).mapInArrow(_searcher(items, *known, blocks=False), schema)
+    for r in (vectors.limit(SAMPLE).mapInArrow(_searcher(items, *known), schema)
               .groupBy("item").agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("least")).where(F.col("n") >= k).collect()):
         items.needed[r["item"]] = r["least"]
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def term_table(digits: bool = False) -> np.ndarray:
+def term_table(digits: bool = False) -> bytes:
     """What each byte of a text becomes: itself or its small letter inside a term, a space elsewhere."""
     table = np.full(256, ord(" "), np.uint8)
     table[128:] = np.arange(128, 256)
@@ -21,10 +21,10 @@ def term_table(digits: bool = False) -> np.ndarray:
     table[small] = table[small - 32] = small
     if digits:
         table[48:58] = np.arange(48, 58)
-    return table
+    return table.tobytes()
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 25) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 24) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``size`` bytes of text; a longer text makes a run of its own."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -36,13 +36,13 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 <<
             row = stop
 
 
-def terms_of(texts: pa.Array, table: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+def terms_of(texts: pa.Array, table: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Every term of the texts, in order, and the row that it stands in; a null text has none."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    data = memoryview(texts.buffers()[2] or b"")[offsets[0]:offsets[-1]].tobytes()
     plain = pa.Array.from_buffers(pa.large_string(), len(texts),
-                                  [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(table[data])])
+                                  [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data.translate(table))])
     parts = pc.ascii_split_whitespace(plain)
     terms = parts.flatten().dictionary_encode()
     rows = pc.list_parent_indices(parts).to_numpy()

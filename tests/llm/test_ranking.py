@@ -62,16 +62,9 @@ def test_no_block_summary_is_below_a_document(monkeypatch):
     r = np.random.default_rng(1)
     rows = [np.sort(r.choice(30, r.integers(1, 12), replace=False)) for _ in range(80)]
     docs = ranking.Vectors(np.arange(80), np.cumsum([0] + [len(t) for t in rows]), np.concatenate(rows), r.integers(1, 99, sum(map(len, rows))))
-    index = ranking.cut_into_blocks(docs, np.arange(30) % 2 == 0)
-    seen = set()
-    for term in range(0, 30, 2):
-        for b in range(index.of_term[term], index.of_term[term + 1]):
-            summary = dict(zip(index.term[index.first[b]:index.first[b + 1]], index.most[index.first[b]:index.first[b + 1]]))
-            members = index.docs[index.first_doc[b]:index.first_doc[b + 1]]
-            seen |= {(term, d) for d in members}
-            best = Counter()
-            for d in members:
-                for t, s in zip(rows[d], docs.score[docs.first[d]:docs.first[d + 1]]):
-                    best[t] = max(best[t], s)
-            assert summary == best
-    assert seen == {(t, d) for d in range(80) for t in rows[d] if t % 2 == 0}
+    index = ranking.build_index(docs, 31)
+    for d, terms in enumerate(rows):
+        c = index.cluster[d]
+        summary = dict(zip(index.term[index.first[c]:index.first[c + 1]], index.most[index.first[c]:index.first[c + 1]]))
+        assert all(summary[t] >= s for t, s in zip(terms, docs.score[docs.first[d]:docs.first[d + 1]]))
+    assert [set(index.docs[a:b]) for a, b in zip(index.of_term, index.of_term[1:])] == [{d for d in range(80) if t in rows[d]} for t in range(31)]
