@@ -261,3 +261,41 @@ TOKENIZE_TEXTS_SQL = (
     "SELECT text_id, unnest(range(1, len(ls) + 1)) AS line_no, unnest(ls) AS ln FROM ("
     "SELECT text_id, string_split_regex(regexp_replace(text, '(\\r\\n|\\n|\\r)$', ''), '\\r\\n|\\n|\\r') AS ls "
     "FROM ingredient_texts WHERE text IS NOT NULL))))")
+
+
+def _clean_revisions(table: str) -> str:
+    values = ", ".join(f"{_num(c)} AS {c}" for c in _N)
+    return (f"(SELECT * FROM (SELECT code, last_modified_datetime AS t, {values} FROM {table}) r "
+            f"WHERE {' AND '.join(_ok(c) for c in _N)})")
+
+
+PRODUCT_AS_OF_SQL = (
+    f"WITH o AS {_clean_revisions('product_rows')}, n AS {_clean_revisions('next_product_rows')}, "
+    "b AS (SELECT *, row_number() OVER (PARTITION BY code, t ORDER BY fat_100g, carbohydrates_100g, proteins_100g) AS i FROM o) "
+    "SELECT n.code, n.t, n.fat_100g, n.carbohydrates_100g, n.proteins_100g, b.t, b.fat_100g, b.carbohydrates_100g, b.proteins_100g "
+    "FROM n LEFT JOIN b ON b.i = 1 AND b.code = n.code AND b.t = (SELECT max(o.t) FROM o WHERE o.code = n.code AND o.t < n.t) "
+    "WHERE NOT EXISTS (SELECT 1 FROM product_rows p WHERE p.code = n.code AND p.last_modified_datetime = n.t)")
+
+CURRENT_PRODUCTS_SQL = (
+    "SELECT code, t, fat_100g, carbohydrates_100g, proteins_100g FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY code ORDER BY t DESC, fat_100g, carbohydrates_100g, proteins_100g) AS i "
+    f"FROM {_clean_revisions('product_rows')} c) r WHERE i = 1")
+
+GRADE_ROLLUP_SQL = (
+    "WITH latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY last_modified_datetime DESC, "
+    "countries NULLS FIRST, nutriscore_grade NULLS FIRST, brands NULLS FIRST) AS i FROM product_rows) r WHERE i = 1), "
+    f"named AS (SELECT *, list_filter(list_transform(string_split(countries, ','), lambda c: regexp_replace(lower(trim(c, {_WS})), '^[a-z][a-z]:', '')), "
+    "lambda c: c <> '') AS names FROM latest), "
+    "sold AS (SELECT code, lower(nutriscore_grade) AS grade, brands AS brand, "
+    "unnest(CASE WHEN coalesce(len(names), 0) = 0 THEN [NULL] ELSE names END) AS country FROM named) "
+    "SELECT CAST(3 - bit_count(grouping(country, grade, brand)) AS INT) AS level, country, grade, brand, count(DISTINCT code) AS products "
+    "FROM sold GROUP BY ROLLUP (country, grade, brand)")
+
+
+def _newest(column: str) -> str:
+    """Per code, the column's valid value of the latest revision that has one, the smallest among ties."""
+    return (f"(SELECT code, v AS {column} FROM (SELECT code, v, row_number() OVER (PARTITION BY code ORDER BY t DESC, v) AS i FROM "
+            f"(SELECT code, last_modified_datetime AS t, {_num(column)} AS v FROM next_product_rows) a WHERE {_ok('v')}) b WHERE i = 1)")
+
+
+NEWEST_STATED_VALUES_SQL = f"SELECT * FROM {_newest(_N[0])} f JOIN {_newest(_N[1])} c USING (code) JOIN {_newest(_N[2])} p USING (code)"

@@ -79,5 +79,13 @@ def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running word counts over arriving label texts."""
     run = scratch_path(spark, "stream-word-count")
     counts = S.word_count_stream(_stream(spark, tables_dir, "ingredient_texts"))
-    S.start_counts(counts, f"{run}/counts", f"{run}/checkpoint", once=True).awaitTermination()
-    return S.latest_counts(spark, f"{run}/counts", ["word"], ["count"])
+    S.start_table(counts, ["word"], f"{run}/counts", f"{run}/checkpoint", once=True).awaitTermination()
+    return S.current_table(spark, f"{run}/counts", ["word"])
+
+
+def current_products_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest clean values of every product, kept up to date as export rows arrive."""
+    run = scratch_path(spark, "stream-products")
+    latest = S.current_product_stream(_stream(spark, tables_dir, "product_rows"))
+    S.start_table(latest, ["code"], f"{run}/products", f"{run}/checkpoint", once=True).awaitTermination()
+    return S.current_table(spark, f"{run}/products", ["code"])

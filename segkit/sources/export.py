@@ -38,15 +38,36 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "\t", header: bool
     one task per file; a caller that needs few columns selects them first and then
     uses ``df.hint("rebalance")`` itself.
     """
-    reader = (spark.read.option("sep", sep).option("header", header).option("inferSchema", False)
-              .option("mode", "PERMISSIVE").option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False))
-    if quote is not None:
-        reader = reader.option("quote", quote)
-    df = reader.csv(path)
+    if quote == "":
+        df = _read_unquoted(spark, path, sep, header)
+    else:
+        reader = (spark.read.option("sep", sep).option("header", header).option("inferSchema", False)
+                  .option("mode", "PERMISSIVE").option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
+        df = (reader if quote is None else reader.option("quote", quote)).csv(path)
     return df.hint("rebalance") if rebalance else df
 
 
+def _read_unquoted(spark: SparkSession, path: str, sep: str, header: bool) -> DataFrame:
+    """Split every line at the separator.
+
+    Spark's own reader skips lines of white space, and so loses rows whose fields
+    are all empty.  Here only lines without any character are skipped, unless the
+    table has a single column.  Every file starts with the header; lines equal to it are left out.
+    """
+    lines = spark.read.text(path)
+    first = lines.where("value != ''").first()
+    names = first["value"].split(sep) if first else []
+    if not header:
+        names = [f"_c{i}" for i in range(len(names))]
+    elif first:
+        lines = lines.where(F.col("value") != F.lit(first["value"]))
+    if len(names) > 1:
+        lines = lines.where("value != ''")
+    fields = F.split("value", r"\Q" + sep + r"\E", -1)
+    return lines.select(*[F.nullif(F.get(fields, F.lit(i)), F.lit("")).alias(n) for i, n in enumerate(names)])
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
                     compression: str | None = None) -> None:
     """Write headed delimited text with no quoting or escaping and nulls as empty fields."""

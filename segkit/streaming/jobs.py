@@ -6,7 +6,10 @@ in a checkpoint folder, so a restarted query resumes where it stopped.
 * Appending jobs (clean, score) write every micro-batch into its own
   ``batch_id=<n>`` folder with overwrite.  A batch replayed after a failure
   replaces its own folder, so no row is lost or written twice.
-* Counting jobs keep running counts in Spark's checkpointed state store
+* Jobs that keep a table with a row per key (counts by word, current products)
+  write only the rows that a batch changed.  From time to time all rows are
+  gathered into a snapshot, and the changes before it are written over.
+* Other counting jobs keep running counts in Spark's checkpointed state store
   (``groupBy`` in complete mode, no watermark: nothing is dropped for lateness).
   Each batch writes all current counts into one of two folders in turn, so the
   counts before it stay readable until it is done, and no older ones pile up.
@@ -23,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from segkit.operators import clean as C
 from segkit.operators import text as X
 from segkit.operators.cluster import CentroidModel
+from segkit.operators.products import TIME, latest_clean_values
 
 BATCH = "batch_id"
 
@@ -89,6 +93,38 @@ def start_counts(counts: DataFrame, out_dir: str, checkpoint: str, once: bool =
     return _start(counts, write, checkpoint, "complete", once)
 
 
+def start_table(rows: DataFrame, keys: Sequence[str], out_dir: str, checkpoint: str, once: bool = False,
+                snapshot_every: int = 50) -> StreamingQuery:
+    """Run a streaming aggregation and keep a table of its current row per key under ``out_dir``.
+
+    A batch writes the rows that it changed.  Every ``snapshot_every`` batches the
+    table is first written as a snapshot, into one of two folders in turn, and the
+    next changes take the place of the oldest ones.  A batch replayed after a failure writes the
+    same folders again.  Rows carry the number of their batch, and the latest row of a key counts,
+    so a table read while a folder is replaced holds no older row than its snapshot.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        turn, place = divmod(batch_id, snapshot_every)
+        if place == 0 and turn:
+            snapshot = f"snapshot-{turn % 2}"  # all that the folder holds is in the other snapshot as well
+            rows = batch.sparkSession.read.parquet(out_dir).where((F.col("part") != snapshot) & (F.col(BATCH) < batch_id))
+            _latest(rows, keys).write.mode("overwrite").parquet(f"{out_dir}/part={snapshot}")
+        batch.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/part=changes-{turn % 2}-{place}")
+
+    return _start(rows, write, checkpoint, "update", once)
+
+
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, "part")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_row"))
+    return latest.select(*keys, "_row.*")
+
+
+def current_table(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> DataFrame:
+    """The latest row of every key, as written by :func:`start_table`."""
+    return _latest(spark.read.parquet(out_dir), keys).drop(BATCH)
+
+
 def cluster_count_stream(stream: DataFrame, model: CentroidModel) -> DataFrame:
     return scored_rows(stream, model).groupBy("cluster").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -97,6 +133,11 @@ def stage_count_stream(stream: DataFrame) -> DataFrame:
     return C.stage_flags(stream).agg(*C.stage_count_columns())
 
 
+def current_product_stream(stream: DataFrame) -> DataFrame:
+    """Time and nutrients of every product's latest clean row so far; a row is never too late to count."""
+    return latest_clean_values(C.clean_rows(stream, keys=("code", TIME)))
+
+
 def word_count_stream(stream: DataFrame) -> DataFrame:
     return X.word_counts(stream)
 

@@ -35,6 +35,23 @@ def test_gzip_export_reads_the_same(spark, tmp_path):
     assert sorted(map(tuple, gz.collect())) == sorted(map(tuple, read_delimited(spark, plain).collect()))
 
 
+@pytest.mark.parametrize("compression", [None, "gzip"])
+def test_rows_of_empty_fields_are_kept(spark, tmp_path, compression):
+    rows = [("a", None, "b"), (None, None, None), (" ", None, "\u00a0"), (None, None, None), (None, "c", None)]
+    df = spark.createDataFrame(rows, "x string, `y.z` string, w string").coalesce(1)
+    write_delimited(df, str(tmp_path / "export"), compression=compression)
+    back = read_delimited(spark, str(tmp_path / "export"))
+    assert back.columns == df.columns and sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_short_long_and_blank_lines(spark, tmp_path):
+    (tmp_path / "export.tsv").write_text("a\tb\n1\n\n2\t3\t4\n\t\n", encoding="utf-8")
+    rows = [tuple(r) for r in read_delimited(spark, str(tmp_path / "export.tsv")).collect()]
+    assert rows == [("1", None), ("2", "3"), (None, None)]
+    rows = [tuple(r) for r in read_delimited(spark, str(tmp_path / "export.tsv"), header=False).collect()]
+    assert rows == [("a", "b"), ("1", None), ("2", "3"), (None, None)]
+
+
 def test_infer_types(spark, tmp_path):
     df = spark.createDataFrame(ROWS, SCHEMA)
     path = str(tmp_path / "export")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from segkit.plans import cleaning, clustering, duckdb_sql as Q, mart, model_reports, profiling, streams, text
+from segkit.operators.clean import NUTRIENTS
+from segkit.plans import cleaning, clustering, duckdb_sql as Q, mart, model_reports, products, profiling, streams, text
 from tests.support import assert_same_rows, duck
 
 CASES = {
@@ -43,6 +44,10 @@ CASES = {
     "token_totals": (text.token_totals, Q.TOKEN_TOTALS_SQL),
     "tokenize_texts": (text.tokenize_texts, Q.TOKENIZE_TEXTS_SQL),
     "write_word_counts_tsv": (text.write_word_counts_tsv, Q.WRITE_WORD_COUNTS_TSV_SQL),
+    "product_as_of": (products.product_as_of, Q.PRODUCT_AS_OF_SQL),
+    "grade_rollup": (products.grade_rollup, Q.GRADE_ROLLUP_SQL),
+    "mart_by_product": (lambda spark, tables: products.mart_by_product(spark, tables).select("code", *NUTRIENTS), Q.NEWEST_STATED_VALUES_SQL),
+    "current_products_stream": (streams.current_products_stream, Q.CURRENT_PRODUCTS_SQL),
     "stream_clean_products": (streams.stream_clean_products, Q.CLEAN_PRODUCTS_SQL),
     "stream_score_products": (streams.stream_score_products, Q.SCORE_PRODUCTS_WITH_SAVED_MODEL_SQL),
     "stream_stage_counts": (streams.stream_stage_counts, Q.STAGE_COUNTS_SQL),
