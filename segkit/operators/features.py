@@ -78,6 +78,25 @@ def fit_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
     return Scaler(tuple(columns), means, stds, n)
 
 
+def recover_scaler(df: DataFrame, columns: Sequence[str], scaled: Column) -> Scaler:
+    """The scaler that made the array ``scaled`` from the columns: for each, the line that fits best.
+
+    Rows where ``scaled`` is null are left out.  A column of equal values is scaled to 0.
+    """
+    x, z = [F.col(c).cast("double") for c in columns], [F.col("_z")[i] for i in range(len(columns))]
+    rows = df.withColumn("_z", scaled).where(F.col("_z").isNotNull())
+    stats = rows.agg(F.count(F.lit(1)), *[f for a, b in zip(x, z) for f in (F.avg(a), F.avg(b), F.var_pop(a), F.covar_pop(a, b))]).first()
+    if not stats[0]:
+        raise ValueError("cannot recover a scaler: no row has scaled values")
+    means, stds = [], []
+    for i in range(len(columns)):
+        mean_x, mean_z, variance, covariance = stats[4 * i + 1:4 * i + 5]
+        std = variance / covariance if variance and covariance else 0.0
+        means.append(mean_x - mean_z * std)
+        stds.append(std)
+    return Scaler(tuple(columns), tuple(means), tuple(stds), int(stats[0]))
+
+
 def scaler_from_rows(rows: Sequence, model_id: int) -> Scaler:
     """Build a scaler from saved ``(feature, position, mean, std)`` rows of one model."""
     by_position = {}

@@ -151,3 +151,41 @@ def count_by_grade(products: DataFrame) -> DataFrame:
     level = 3 - F.bit_count("missing")
     return counted.select(level.cast("int").alias("level"), "country", "grade", "brand",
                           F.when(level == 0, F.col("once")).otherwise(F.col("n")).alias("products"))
+
+
+def nearest_points(queries: DataFrame, points: DataFrame, columns: Sequence[str], spacing: float = 0.1) -> DataFrame:
+    """The nearest of ``points`` to each query: id, nearest (its id) and distance, null without any point.
+
+    Both tables have a unique ``id`` and the ``columns``.  Space is cut into cells and
+    each query compared with the points of its own and the adjacent cells.  A
+    point found closer than the cells are wide is the nearest; the other queries
+    go on with cells three times as wide.  Most find a point while cells hold few.
+    """
+    bounds = queries.select(*columns).unionAll(points.select(*columns)).agg(
+        *[(F.max(c) - F.min(c)).alias(c) for c in columns]).first()
+    widest = max([w for w in bounds if w is not None], default=0.0)
+    # Equal points are one, named by the smallest id; equal queries are asked once.
+    points = points.groupBy(*columns).agg(F.min("id").alias("nearest")).checkpoint()
+    left = queries.select(*columns).distinct()
+    cell = lambda c, width: F.floor(F.col(c) / width)
+    answers = []
+    while True:
+        near = [F.explode(F.sequence(cell(c, spacing) - 1, cell(c, spacing) + 1)).alias(f"_{c}") for c in columns]
+        asked = left
+        for n in near:
+            asked = asked.select("*", n)
+        here = points.select("nearest", *[F.col(c).alias(f"{c}_p") for c in columns], *[cell(c, spacing).alias(f"_{c}") for c in columns])
+        squares = sum(((F.col(c) - F.col(f"{c}_p")) * (F.col(c) - F.col(f"{c}_p")) for c in columns), F.lit(0.0))
+        best = (asked.join(here, [f"_{c}" for c in columns]).select(*columns, F.struct(F.sqrt(squares).alias("distance"), "nearest").alias("best"))
+                .groupBy(*columns).agg(F.min("best").alias("best")))
+        last = spacing > widest
+        found = best.where(F.lit(last) | (F.col("best.distance") <= spacing)).checkpoint()
+        answers.append(found)
+        left = left.join(found, list(columns), "left_anti").checkpoint()
+        if last or left.isEmpty():
+            break
+        spacing *= 3
+    known = answers[0]
+    for a in answers[1:]:
+        known = known.unionAll(a)
+    return queries.join(known, list(columns), "left").select("id", "best.nearest", "best.distance")

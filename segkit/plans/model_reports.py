@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segkit.operators import clean as C
+from segkit.operators.features import recover_scaler
 from segkit.plans.cleaning import Z_NAMES, clean_products
 from segkit.plans.clustering import saved_model, scaled_for_training, scaled_vector, score_clean_rows
-from segkit.plans.mart import DEFAULT_MODEL_ID
+from segkit.plans.mart import DEFAULT_MODEL_ID, THREE_NUMBERS_PATTERN
 from segkit.plans.marts import train_mart
 from segkit.session import scratch_path
-from segkit.sources.models import load_model
+from segkit.sources.models import load_mllib_model, load_model, save_model
 from segkit.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -60,9 +61,9 @@ def _silhouette(v: Column, cluster: Column, parts: Sequence[Row]) -> Column:
     """
     none = F.lit(None).cast("double")
     away = [sum(((v[i] - m) * (v[i] - m) for i, m in enumerate(p["mean"])), F.lit(p["variance"])) for p in parts]
-    own = F.coalesce(none, *[F.when(cluster == p["cluster"], d * (p["rows"] / (p["rows"] - 1)))
+    own = F.coalesce(none, none, *[F.when(cluster == p["cluster"], d * (p["rows"] / (p["rows"] - 1)))
                              for p, d in zip(parts, away) if p["rows"] > 1])
-    other = F.least(none, *[F.when(cluster != p["cluster"], d) for p, d in zip(parts, away)])
+    other = F.least(none, none, *[F.when(cluster != p["cluster"], d) for p, d in zip(parts, away)])
     return F.coalesce((other - own) / F.nullif(F.greatest(own, other), F.lit(0.0)), F.lit(0.0))
 
 
@@ -93,6 +94,23 @@ def compare_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         "model_id bigint, rows bigint, used_clusters int, silhouette double")
 
 
+def score_with_mllib_model(spark: SparkSession, tables_dir: str, model_path: str, save_to: str | None = None) -> DataFrame:
+    """Assign every clean product row to a cluster of a K-Means model that MLlib saved without its scaler.
+
+    The scaler is recovered from the mart that the model was trained on, which
+    holds both the values and their z-scores.  The model is saved with it to
+    ``save_to``, ready to score other rows.
+    """
+    mart = read_table(spark, tables_dir, "mart_rows")
+    text = F.col("scaled_features_str")
+    whole = F.when(text.rlike(THREE_NUMBERS_PATTERN), F.split(text, ",").cast("array<double>"))
+    finite = F.when(F.forall(whole, lambda v: F.abs(v) < float("inf")), whole)
+    model = load_mllib_model(spark, model_path)
+    model.scaler = recover_scaler(mart, C.NUTRIENTS, finite)
+    save_model(spark, model, save_to or scratch_path(spark, "recovered-model"), overwrite=True)
+    return score_clean_rows(clean_products(spark, tables_dir), model).select("code", *Z_NAMES, "cluster", "distance")
+
+
 def train_then_score_next_export(spark: SparkSession, tables_dir: str, model_path: str | None = None,
                                  k: int = 3, seed: int = 42) -> DataFrame:
     """Train on one export, save the model with its scaler, load both and assign the next export's clean rows.

@@ -12,7 +12,7 @@ from segkit.operators import clean as C
 from segkit.operators import products as P
 from segkit.operators.cluster import train_kmeans
 from segkit.operators.energy import fit_robust
-from segkit.operators.features import fit_scaler
+from segkit.operators.features import fit_scaler, standardize
 from segkit.operators.itemsets import frequent_word_sets
 from segkit.operators.mixtures import fit_mixture, with_shares
 from segkit.operators.trends import add_to_summaries, quartile_trend
@@ -75,6 +75,20 @@ def soft_clusters(spark: SparkSession, tables_dir: str, k: int = 3, seed: int =
     return with_shares(z.select("code", *Z_NAMES), Z_NAMES, mixture).select("code", *Z_NAMES, "shares")
 
 
+def healthier_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product graded c, d or e, the one graded a or b that is closest in standardised nutrients."""
+    clean = C.clean_rows(read_table(spark, tables_dir, "product_rows"), keys=("code", P.TIME, "nutriscore_grade"))
+    graded = clean.withColumn("grade", F.lower("nutriscore_grade")).withColumn("ungraded", F.col("grade").isNull())
+    current = P.current_rows(graded, [*C.NUTRIENTS, "ungraded", "grade"])
+    if current.isEmpty():
+        return current.selectExpr("code", "grade", "code as alternative_code", "0D as distance")
+    scaler = fit_scaler(current, C.NUTRIENTS)
+    z = standardize(current, C.NUTRIENTS, scaler, Z_NAMES, keep=("code", "grade")).withColumn("id", F.col("code")).checkpoint()
+    poor = z.where(F.col("grade").isin("c", "d", "e"))
+    found = P.nearest_points(poor.select("id", *Z_NAMES), z.where(F.col("grade").isin("a", "b")).select("id", *Z_NAMES), Z_NAMES)
+    return poor.join(found, "id").select("code", "grade", F.col("nearest").alias("alternative_code"), "distance")
+
+
 def mart_by_product(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """The feature mart with one row per product, each nutrient from the latest revision that states it.
 

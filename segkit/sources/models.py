@@ -65,6 +65,18 @@ def load_model(spark: SparkSession, path: str) -> CentroidModel:
     return model
 
 
+def load_mllib_model(spark: SparkSession, path: str) -> CentroidModel:
+    """Read a K-Means model that MLlib has saved; it has no scaler.  A folder with another kind of model is an error."""
+    from pyspark.ml.clustering import KMeansModel
+    from pyspark.ml.util import DefaultParamsReader
+
+    kind = DefaultParamsReader.loadMetadata(path, spark)["class"]
+    if not kind.endswith(".KMeansModel"):
+        raise ValueError(f"{path} holds a {kind}, not a K-Means model")
+    centers = [[float(x) for x in c] for c in KMeansModel.load(path).clusterCenters()]
+    return CentroidModel(list(range(len(centers))), centers)
+
+
 def model_centroids_frame(spark: SparkSession, model: CentroidModel) -> DataFrame:
     """Rows ``(model_id, cluster, centroid)`` of a model."""
     return model.to_frame(spark).select(F.lit(model.model_id).cast("bigint").alias("model_id"),

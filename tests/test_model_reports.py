@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
+from segkit.operators.features import recover_scaler
 from segkit.plans import cleaning, model_reports
-from segkit.sources.models import load_model
+from segkit.plans.mart import mart_vectors
+from segkit.sources.models import load_mllib_model, load_model
 
 NUTRIENTS = ["fat_100g", "carbohydrates_100g", "proteins_100g"]
 
@@ -62,3 +68,30 @@ def test_next_export_is_scored_with_the_saved_model(spark, data_root, tmp_path):
     z = np.array([[r["z_fat"], r["z_carbs"], r["z_protein"]] for r in rows])
     assert [r["prediction"] for r in rows] == list(_squared(z, centers).argmin(axis=1))
     assert all(r["centroid"] == model.centers[r["prediction"]] for r in rows)
+
+
+def test_models_are_compared_without_clean_rows(spark, sf001, tmp_path):
+    for name in ("saved_centroids", "saved_scalers"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.read.parquet(f"{sf001}/product_rows.parquet").limit(0).write.parquet(f"{tmp_path}/product_rows.parquet")
+    rows = model_reports.compare_saved_models(spark, str(tmp_path)).collect()
+    assert rows and {tuple(r)[1:] for r in rows} == {(0, 0, None)}
+
+
+def test_mllib_model_is_scored_with_the_recovered_scaler(spark, sf001, tmp_path):
+    mart = spark.read.parquet(f"{sf001}/mart_rows.parquet")
+    vectors = mart_vectors(mart).select(array_to_vector("v").alias("features"))
+    trained = KMeans(k=3, seed=1).fit(vectors)
+    trained.save(str(tmp_path / "mllib"))
+    scored = model_reports.score_with_mllib_model(spark, sf001, str(tmp_path / "mllib"), str(tmp_path / "own")).collect()
+    model = load_model(spark, str(tmp_path / "own"))
+    assert model.centers == [list(c) for c in trained.clusterCenters()] and len(scored) > 1000
+    rows = recover_scaler(mart.limit(0).unionAll(mart), NUTRIENTS, F.split(F.nullif("scaled_features_str", F.lit("")), ",").cast("array<double>"))
+    assert rows.means == pytest.approx(model.scaler.means) and rows.stds == pytest.approx(model.scaler.stds)
+    x = spark.createDataFrame([(float(i), 5.0, 2.0 - i) for i in range(9)], "a double, b double, c double")
+    z = F.array((F.col("a") - 3) / 2, F.lit(0.0), F.col("c") / 4)
+    got = recover_scaler(x, ["a", "b", "c"], z)
+    assert got.means[::2] == pytest.approx((3, 0)) and got.stds == pytest.approx((2, 0, 4))
+    VectorAssembler(inputCols=["a"], outputCol="v").save(str(tmp_path / "other"))
+    with pytest.raises(ValueError, match="not a K-Means model"):
+        load_mllib_model(spark, str(tmp_path / "other"))

@@ -189,3 +189,16 @@ def test_values_come_from_the_latest_revision_that_states_them(spark):
     frame = spark.createDataFrame(rows, "code string, last_modified_datetime timestamp, fat_100g string, carbohydrates_100g string, proteins_100g string")
     assert [tuple(x) for x in P.newest_stated_values(frame).collect()] == [("a", 1.0, 5.0, 3.0, 2)]
     assert set(C.NUTRIENTS) < set(P.newest_stated_values(frame).columns)
+
+
+def test_nearest_points_equal_comparing_all(spark):
+    r = np.random.default_rng(8)
+    points, queries = np.round(r.normal(size=(150, 3)), 2), np.round(np.concatenate([r.normal(size=(200, 3)), r.normal(20, 30, (20, 3))]), 2)
+    frame = lambda rows: spark.createDataFrame([(str(i), *map(float, v)) for i, v in enumerate(rows)], "id string, a double, b double, c double")
+    got = {int(x["id"]): x for x in P.nearest_points(frame(np.concatenate([queries, queries[:9]])), frame(points), ["a", "b", "c"]).collect()}
+    assert len(got) == 229
+    for i, x in got.items():
+        far = np.linalg.norm(points - queries[i % 220], axis=1)
+        assert x["distance"] == pytest.approx(far.min()) and far[int(x["nearest"])] == pytest.approx(far.min())
+    none = P.nearest_points(frame(queries), frame(points).limit(0), ["a", "b", "c"]).collect()
+    assert len(none) == 220 and {(x["nearest"], x["distance"]) for x in none} == {(None, None)}
