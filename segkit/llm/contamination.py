@@ -1,7 +1,9 @@
 """Search for benchmark items inside training documents.
 
-A document is cut into windows as long as the items, at every place where it
-shares a run of five words with one.  Windows and items get SimHash
+A document is cut into windows as long as the items.  One starts at every run of
+five words that the document shares with an item, unless too few such runs
+follow for the similarity that is asked for.  No other window is more similar: moved on
+to its first shared run, it loses nothing.  Windows and items get SimHash
 fingerprints of their weighted shingles.  Fingerprints are cut into one block
 more than the number of bits that may differ, so two within that radius agree on
 some block at least: a join on blocks finds them all.  The exact weighted
@@ -60,16 +62,22 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, r
     """
     tests = (items.select("item_id", _shingles(F.col("text").cast("string")).alias("item")).where(F.size("item") > 0)
              .dropDuplicates().withColumn("length", F.size("item")).checkpoint())
-    marks = tests.select("length", F.posexplode("item").alias("ahead", "shingle")).distinct()
+    marks = tests.select("length", F.explode("item").alias("shingle")).distinct()
     if marks.count() <= BROADCAST_SHINGLES:
         marks = F.broadcast(marks)
 
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("mark"))
     starts = (texts.select("doc_id", "mark", F.posexplode(_shingles(F.col("text"))).alias("place", "shingle"))
-              .join(marks, "shingle").select("doc_id", "mark", F.greatest(F.col("place") - F.col("ahead"), F.lit(0))
-                                             .alias("first_word"), "length")
-              .groupBy(F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark"))
-              .agg(F.collect_set(F.struct("first_word", "length")).alias("starts")))
+              .join(marks, "shingle").groupBy(F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark"))
+              .agg(F.array_sort(F.collect_set(F.struct("length", F.col("place").alias("first_word")))).alias("shared")))
+
+    def enough(start: Column, i: Column) -> Column:
+        """Whether the window at a shared run holds as many shared runs as the similarity takes at least."""
+        needed = F.ceil(start["length"] * min_similarity - 1e-9).cast("int")
+        last = F.get("shared", i + F.greatest(needed, F.lit(1)) - 1)
+        return F.coalesce((last["length"] == start["length"]) & (last["first_word"] < start["first_word"] + start["length"]), F.lit(False))
+
+    starts = starts.select("_doc", "_mark", F.filter("shared", enough).alias("starts")).where(F.size("starts") > 0)
     windows = (texts.join(starts, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("mark") == F.col("_mark")))
                .select("doc_id", "mark", _shingles(F.col("text")).alias("all"), "starts")
                .select("doc_id", "mark", "all", F.explode("starts").alias("s"))

@@ -8,11 +8,11 @@ nearly the same size, the answer is marked as rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ BLOCK_BYTES = 1 << 12
 #: Matches of four bytes and a lazy search: word pieces are short.
 _PARAMETERS = {"window_log": 17, "hash_log": 16, "chain_log": 15, "search_log": 2, "min_match": 4,
                "strategy": zstandard.STRATEGY_LAZY, "write_content_size": 0}
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _SPACED = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 

@@ -75,8 +75,8 @@ def remove_repeated_lines(docs: DataFrame, scratch: str, min_words: int = MIN_WO
     of the lines are written to the new folder ``scratch``, which all executors share.
     """
     spark = docs.sparkSession
-    docs = docs.drop("lines_removed").withColumn("_mark", F.xxhash64("text"))
-    own = docs.select(F.col("doc_id").alias("_doc"), F.col("_mark").alias("_text"), "text")
+    docs = docs.drop("lines_removed")
+    own = docs.select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"), "text")
     # As output of a generator the words are split once, not again for the filter.
     lines = (own.select("_doc", "_text", F.posexplode(F.split("text", "\n")).alias("_line", "_value"))
              .select("_doc", "_text", "_line", F.inline(F.array(F.struct(_words(F.col("_value")).alias("_words")))))
@@ -110,7 +110,9 @@ def remove_repeated_lines(docs: DataFrame, scratch: str, min_words: int = MIN_WO
 
     drop = (kept.join(first.join(edited, "_same", "left"), "_same").where(F.col("_edited").isNotNull() | (place > F.col("_first")))
             .groupBy(F.col("_doc").alias("_d"), F.col("_text").alias("_t")).agg(F.collect_set("_line").alias("_drop")))
-    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_drop", i))
-    return (docs.join(drop, F.col("doc_id").eqNullSafe(F.col("_d")) & (F.col("_mark") == F.col("_t")), "left")
-            .withColumn("text", F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-            .withColumn("lines_removed", F.coalesce(F.size("_drop"), F.lit(0))).drop("_mark", "_d", "_t", "_drop"))
+    whole = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"))
+    text = F.col("_row")["text"]
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_drop", i)), "\n")
+    return (whole.join(drop, F.col("_doc").eqNullSafe(F.col("_d")) & (F.col("_text") == F.col("_t")), "left")
+            .select(*[(F.when(F.col("_drop").isNull(), text).otherwise(left) if c == "text" else F.col("_row")[c]).alias(c) for c in docs.columns],
+                    F.coalesce(F.size("_drop"), F.lit(0)).alias("lines_removed")))
