@@ -36,13 +36,17 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     leaks = contamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark")).select(
-        F.col("doc_id").alias("_leak"), "text_hash").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_leak")) & (F.xxhash64("text") == F.col("text_hash"))
+        F.col("doc_id").alias("leak"), F.col("text_hash").alias("leak_text")).distinct()
+    same = docs["doc_id"].eqNullSafe(leaks["leak"]) & (F.xxhash64(docs["text"]) == leaks["leak_text"])
     return docs.join(leaks, same, "left_anti")
 
 
 def weighted_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in the order of the mixture, with the number of words that it takes of each."""
+    """Documents in the order of the mixture, with the number of words that it takes of each.
+
+    Columns of the documents that are named like those of the mixture are replaced.
+    """
+    docs = docs.drop("size", "target", "taken", "finish")
     return mixture.mix(docs, carry=True).where("taken > 0").select("document.*", "size", "target", "taken", "finish")
 
 
