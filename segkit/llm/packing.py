@@ -34,6 +34,7 @@ Filling = tuple[tuple[int, int], ...]  # (length, pieces of it), longest first
 END = 0  # the token that ends every document
 FILLINGS = 8  # ways of filling a sequence that a branch tries, those of least waste first
 EFFORT = 3000  # fillings tried after the best-fit solution before the search settles for the best so far
+KNOWN = 300_000  # words whose tokens a Python worker remembers, about 100 MB
 NUMBERED = 200_000  # pieces that one task numbers at a time, about
 
 _SPACE = np.zeros(256, bool)
@@ -41,9 +42,10 @@ _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 
 @cache
-def _tokenizer(path: str) -> Tokenizer:
+def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, list[int]]]:
+    """The tokenizer of a file, and the words it has met; kept from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-    return Tokenizer.from_file(os.path.expandvars(path))
+    return Tokenizer.from_file(os.path.expandvars(path)), {}
 
 
 def _word_edges(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -63,10 +65,10 @@ def _word_edges(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def token_ids(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, each followed by ``END``, and where each text starts among them.
 
-    Equal words are tokenised once.
+    Equal words are tokenised once.  ``known`` holds words of earlier calls and takes up new ones while there is room.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -74,7 +76,13 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.nda
     offsets = offsets - offsets[0]
     edges = _word_edges(data, offsets)
     words = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
-    ids = [e.ids for e in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
+    names = words.dictionary.to_pylist()
+    ids = [known.get(w) for w in names]
+    new = [i for i, found in enumerate(ids) if found is None]
+    for i, e in zip(new, tokenizer.encode_batch_fast([names[i] for i in new], add_special_tokens=False)):
+        ids[i] = e.ids
+        if len(known) < KNOWN and len(names[i]) < 32:
+            known[names[i]] = ids[i]
     size = np.fromiter(map(len, ids), np.int64, len(ids))
     flat = np.fromiter(chain.from_iterable(ids), np.uint32, size.sum())
     code = words.indices.to_numpy()
@@ -88,7 +96,7 @@ def token_ids(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.nda
 def _cutter(path: str, capacity: int, keep_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 1, 1 << 23):
-            ids, first = token_ids(part.column(1), _tokenizer(path))
+            ids, first = token_ids(part.column(1), *_tokenizer(path))
             size = np.diff(first)
             pieces = -(-size // capacity)
             row = np.repeat(np.arange(len(size)), pieces)
@@ -158,7 +166,9 @@ def fillings(room: int, sizes: np.ndarray, counts: np.ndarray, most: int = FILLI
     ``sizes`` ascends.  Up to three pieces are combined with the largest one that then
     fits; the rest of the room, if any, takes the largest pieces that fit.
     """
+    sizes, counts = sizes[counts > 0], counts[counts > 0]
     found: dict[tuple[int, ...], int] = {}
+    perfect: set[tuple[int, ...]] = set()
 
     def complete(chosen: tuple[int, ...], left: int) -> None:
         while left > 0:
@@ -169,19 +179,19 @@ def fillings(room: int, sizes: np.ndarray, counts: np.ndarray, most: int = FILLI
                 break
             chosen += (int(sizes[i]),)
             left -= int(sizes[i])
-        found[tuple(sorted(chosen, reverse=True))] = left
-
-    def perfect() -> int:
-        return sum(not waste for waste in found.values())
+        chosen = tuple(sorted(chosen, reverse=True))
+        found[chosen] = left
+        if not left:
+            perfect.add(chosen)
 
     complete((), room)
-    fitting = [int(s) for s, c in zip(sizes[::-1], counts[::-1]) if c and s <= room]
+    fitting = sizes[:np.searchsorted(sizes, room, "right")][::-1].tolist()
     for first in fitting:
-        if perfect() >= most:
+        if len(perfect) >= most:
             break
         complete((first,), room - first)
     for first, second in combinations(fitting[:64], 2):
-        if perfect() >= most:
+        if len(perfect) >= most:
             break
         if first + second <= room:
             complete((first, second), room - first - second)

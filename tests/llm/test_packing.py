@@ -31,7 +31,9 @@ def tokenizer():
 def test_tokens_of_words_are_those_of_whole_texts(tokenizer):
     r = random.Random(1)
     texts = [_text(r) for _ in range(3000)] + [None, ""] + [s + w + s for s in SPACES for w in ("a", "é", "\n")]
-    ids, first = packing.token_ids(pa.array(["skipped", *texts])[1:], tokenizer)
+    known = {}
+    packing.token_ids(pa.array(texts[:900]), tokenizer, known)
+    ids, first = packing.token_ids(pa.array(["skipped", *texts])[1:], tokenizer, known)
     assert len(first) == len(texts) + 1 and first[-1] == len(ids)
     for text, a, b in zip(texts, first, first[1:]):
         assert ids[a:b].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [0], repr(text)
