@@ -90,23 +90,25 @@ def assign(df: DataFrame, vec_col: str, model: CentroidModel, keep: Sequence[str
     return out.select(*cols)
 
 
-def cluster_summary(df: DataFrame, vec_col: str, model: CentroidModel) -> DataFrame:
+def cluster_summary(df: DataFrame, vec_col: str, model: CentroidModel, weight: str | None = None) -> DataFrame:
     """Per cluster of the model: rows, summed squared distance, farthest member and member means.
 
+    A row stands for as many rows as its ``weight`` column says, if one is named.
     One aggregate with partial aggregation; clusters without rows are absent
     here and filled in by the callers that report them.
     """
     best = model.nearest(model.checked(F.col(vec_col)))
-    assigned = df.select(best.alias("b"), F.col(vec_col).alias("v"))
-    aggs = [F.count(F.lit(1)).alias("rows"), F.sum("b.distance").alias("inertia"),
+    w = F.col(weight) if weight else F.lit(1)
+    assigned = df.select(best.alias("b"), F.col(vec_col).alias("v"), w.cast("long").alias("w"))
+    aggs = [F.sum("w").alias("rows"), F.sum(F.col("b.distance") * F.col("w")).alias("inertia"),
             F.max("b.distance").alias("max_sq")]
-    aggs += [F.avg(F.col("v").getItem(i)).alias(f"m{i}") for i in range(model.dim)]
+    aggs += [(F.sum(F.col("v").getItem(i) * F.col("w")) / F.sum("w")).alias(f"m{i}") for i in range(model.dim)]
     return assigned.groupBy(F.col("b.cluster").alias("cluster")).agg(*aggs)
 
 
-def _collect_summary(df: DataFrame, vec_col: str, model: CentroidModel) -> dict[int, dict]:
+def _collect_summary(df: DataFrame, vec_col: str, model: CentroidModel, weight: str | None = None) -> dict[int, dict]:
     out = {}
-    for r in cluster_summary(df, vec_col, model).collect():
+    for r in cluster_summary(df, vec_col, model, weight).collect():
         out[int(r["cluster"])] = {
             "rows": int(r["rows"]), "inertia": float(r["inertia"]), "max_sq": float(r["max_sq"]),
             "mean": [float(r[f"m{i}"]) for i in range(model.dim)],
@@ -140,10 +142,9 @@ def _shift(a: Sequence[Sequence[float]], b: Sequence[Sequence[float]]) -> float:
 
 
 def _checked_training_input(df: DataFrame, vec_col: str) -> int:
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.count_if(F.col(vec_col).isNull()
-                            | F.exists(vec_col, lambda x: x.isNull() | F.isnan(x))).alias("bad")).first()
-    if row["n"] == 0:
+    bad = F.col(vec_col).isNull() | F.exists(vec_col, lambda x: x.isNull() | F.isnan(x))
+    row = df.agg(F.sum("rows").alias("n"), F.sum(F.when(bad, F.col("rows"))).alias("bad")).first()
+    if not row["n"]:
         raise ValueError("cannot train K-Means on an empty table")
     if row["bad"]:
         raise ValueError(f"cannot train K-Means: {row['bad']} rows have a null or NaN feature vector")
@@ -156,26 +157,28 @@ def train_kmeans(df: DataFrame, vec_col: str, k: int = 3, seed: int = 42, max_it
 
     Rounds go on until every centroid lies within ``settled`` of the mean of its rows.
 
-    The input is persisted (memory, spilling to disk) for the duration of
-    training, since every round rescans it.  Null or NaN vectors and an empty
-    input are errors with a clear message.
+    Every round rescans the vectors, and food values repeat a lot.  So each distinct
+    vector is kept once, with its number of rows as its weight, and persisted
+    (memory, spilling to disk) for the duration of training.  Null or NaN vectors and an
+    empty input are errors with a clear message.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    whole = F.col(vec_col).isNotNull() & ~F.exists(vec_col, lambda x: x.isNull())
+    whole = F.col("v").isNotNull() & ~F.exists("v", lambda x: x.isNull())
     # MLlib reads the persisted table itself; given a projection of it, it would keep a second copy
-    vectors = df.select(F.col(vec_col).alias("v"), F.when(whole, array_to_vector(vec_col)).alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = (df.groupBy(F.col(vec_col).alias("v")).agg(F.count(F.lit(1)).alias("rows"))
+               .select("v", "rows", F.when(whole, array_to_vector("v")).alias("features")).persist(StorageLevel.MEMORY_AND_DISK))
     try:
         _checked_training_input(vectors, "v")
-        fitted = (KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
+        fitted = (KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", weightCol="rows",
                          distanceMeasure="euclidean")
                   .fit(vectors))
         centers = [[float(x) for x in c] for c in fitted.clusterCenters()]
         model = CentroidModel(list(range(len(centers))), centers)
         summary: dict[int, dict] = {}
         while True:
-            summary = _collect_summary(vectors, "v", model)
+            summary = _collect_summary(vectors, "v", model, "rows")
             moved = [summary[i]["mean"] if i in summary else c for i, c in zip(model.ids, model.centers)]
             if _shift(moved, model.centers) <= settled:
                 break

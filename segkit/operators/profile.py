@@ -58,13 +58,18 @@ def _weight(long: DataFrame) -> Column:
     return F.col("weight") if "weight" in long.columns else F.lit(1)
 
 
-def column_stats(long: DataFrame) -> dict[str, dict]:
-    """Count, mean, sample deviation, min and max per column (one row per column reaches the driver)."""
+def column_stats(long: DataFrame, deviation: bool = True) -> dict[str, dict]:
+    """Count, mean, min and max per column (one row per column reaches the driver).
+
+    The sample deviation takes a second pass; ``deviation=False`` leaves it out.
+    """
     w = _weight(long)
     rows = long.groupBy("column").agg(
         F.sum(w).alias("n"), (F.sum(F.col("value") * w) / F.sum(w)).alias("mean"),
         F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
     stats = {r["column"]: {"n": int(r["n"]), "mean": r["mean"], "lo": r["lo"], "hi": r["hi"]} for r in rows}
+    if not deviation:
+        return stats
     off = F.col("value") - _by_column({c: s["mean"] for c, s in stats.items()})
     squares = {r["column"]: r["s"] for r in long.groupBy("column").agg(F.sum(off * off * w).alias("s")).collect()} \
         if stats else {}
@@ -228,7 +233,7 @@ def histogram(long: DataFrame, spark: SparkSession) -> DataFrame:
     aggregate over ``(column, bin)``; the bin list is a distributed range, so
     neither side is bounded by driver memory.
     """
-    stats = {c: s for c, s in column_stats(long).items() if s["n"] > 0}
+    stats = {c: s for c, s in column_stats(long, deviation=False).items() if s["n"] > 0}
     if not stats:
         return spark.createDataFrame([], "column string, bin int, lo double, hi double, count bigint")
     quarts = interpolated_quantiles(long, stats, (0.25, 0.75))
@@ -272,7 +277,8 @@ def kernel_density(long: DataFrame, spark: SparkSession, points: int = 200) -> D
     """Gaussian kernel density on ``points`` evenly spaced points from min to max of each column.
 
     Bandwidth is Scott's rule, ``s n^(-1/5)``.  Equal values are grouped first
-    (a shuffle of distinct values only), then each distinct value is paired
+    (a shuffle of distinct values only), unless ``long`` has them counted already
+    (see :func:`counted`).  Then each distinct value is paired
     with every grid point by ``explode`` and adds its weighted kernel there;
     the arithmetic stays in generated code, and per-task partial sums over
     ``(column, point)`` are all that cross the final shuffle.  Columns with
@@ -286,8 +292,8 @@ def kernel_density(long: DataFrame, spark: SparkSession, points: int = 200) -> D
     hi = {c: float(s["hi"]) for c, s in stats.items()}
     step = {c: (hi[c] - lo[c]) / (points - 1) for c in stats}
     norm = {c: 1.0 / (stats[c]["n"] * bw[c] * math.sqrt(2.0 * math.pi)) for c in stats}
-    grouped = (long.where(F.col("column").isin(list(stats)))
-               .groupBy("column", "value").agg(F.sum(_weight(long)).alias("w")))
+    grouped = ((long if "weight" in long.columns else counted(long)).where(F.col("column").isin(list(stats)))
+               .withColumnRenamed("weight", "w"))
     h, first, st, last = _by_column(bw), _by_column(lo), _by_column(step), _by_column(hi)
 
     def grid_x(j: Column) -> Column:

@@ -44,7 +44,11 @@ def nutrient_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nutrient_density(spark: SparkSession, tables_dir: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density curve of each nutrient column's raw finite values."""
     long = C.values_long(read_table(spark, tables_dir, "product_rows"))
-    return kernel_density(_finite(long), spark, points)
+    values = counted(_finite(long)).persist()
+    try:
+        return kernel_density(values, spark, points).checkpoint()
+    finally:
+        values.unpersist()
 
 
 def _finite(long: DataFrame) -> DataFrame:
