@@ -30,7 +30,9 @@ from segkit.llm.words import Words, mix, text_chunks, windows
 
 ROW_BITS = 29
 BLOCK_BITS = 20
-FLUSH_WINDOWS = 1 << 22
+#: Windows, and possibly repeated windows, that a task holds at once.
+FLUSH_WINDOWS = 1 << 20
+FLUSH_CANDIDATES = 1 << 19
 
 
 def _pack(sorted_cells: np.ndarray) -> bytes:
@@ -161,7 +163,7 @@ def _candidates(size: int, sketch):
                 held.append((hashes[kept], check, ids[words.rows][row], marks[words.rows][row],
                              at - words.first[row]))
                 n += len(kept)
-                if n >= FLUSH_WINDOWS // 8:
+                if n >= FLUSH_CANDIDATES:
                     yield _claims(held)
                     held, n = [], 0
         if n:
