@@ -22,6 +22,8 @@ RANDOM = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
 ADDRESS = r"\b(?:https?|ftp|jdbc:[a-z]+|postgres|postgresql|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]+"
 
 KINDS = ("assign", "access", "hex", "account", "random", "short", "address")
+#: Matches whose positions are added up together.
+BLOCK = 256
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -29,23 +31,35 @@ def _matches(text: Column, pattern: str, kind: Column | int, value_group: int =
     """Spans of all matches, leftmost first, in code points.
 
     The text between matches and the matches alternate, so their lengths add up
-    to positions.  ``kind`` may depend on the length of the value group.
+    to positions.  They are added up within blocks, then over the blocks, as a list that
+    grows match by match would be copied for each of them.  ``kind`` may depend on the
+    length of the value group.
     """
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("hit"),
                          F.regexp_extract_all(text, F.lit(pattern), value_group).alias("value"))
+    none = F.array().cast(_SPANS)
 
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.coalesce(F.length(x["hit"]), F.lit(0))
         what = kind(F.length(x["value"])) if callable(kind) else F.lit(kind)
         span = F.array(F.struct(start.alias("start"), what.cast("int").alias("kind"), end.alias("end")))
-        none = F.array().cast(_SPANS)
         kept = F.when(x["hit"].isNull() | what.isNull(), none).otherwise(span)
         return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(found, start, step, lambda s: s["spans"])).otherwise(
-        F.array().cast(_SPANS))
+    def place(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), s["kind"].alias("kind"), (s["end"] + state["at"]).alias("end")))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["blocks"], F.array(moved)).alias("blocks"))
+
+    def spans(items: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(items), F.lit(BLOCK)), lambda i: F.aggregate(
+            F.slice(items, i, BLOCK), F.struct(F.lit(0).alias("at"), none.alias("spans")), step))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("blocks"))
+        return F.aggregate(blocks, start, place, lambda s: F.flatten(s["blocks"]))
+
+    # as the only element of an array the matches are found once, not again for each block
+    return F.when(text.rlike(pattern), F.flatten(F.transform(F.array(found), spans))).otherwise(none)
 
 
 def find_credentials(docs: DataFrame, scope: int = 200) -> DataFrame:
@@ -74,23 +88,22 @@ def find_credentials(docs: DataFrame, scope: int = 200) -> DataFrame:
     bins = F.sequence(F.floor(F.col("start") / scope) - 1, F.floor((F.col("end") - 1) / scope) + 1)
     near = parts.where("role != 'address'").select(
         F.col("doc_id").alias("near_doc"), F.col("mark").alias("near_mark"), F.col("start").alias("near_start"),
-        F.col("end").alias("near_end"), F.col("role").alias("near_role"), F.explode(bins).alias("near_bin"))
+        F.col("end").alias("near_end"), F.col("role").alias("near_role"), (F.col("kind") <= 2).alias("near_strong"), F.explode(bins).alias("near_bin"))
     own_bins = F.sequence(F.floor(F.col("start") / scope), F.floor((F.col("end") - 1) / scope))
     open_ = parts.where("kind > 2").withColumn("bin", F.explode(own_bins))
     close = ((F.col("mark") == F.col("near_mark")) & F.col("doc_id").eqNullSafe(F.col("near_doc"))
              & (F.col("bin") == F.col("near_bin")) & (F.col("near_start") < F.col("end") + scope)
              & (F.col("near_end") > F.col("start") - scope))
     has = lambda role: F.bool_or(F.col("near_role") == role)
+    inside = F.col("near_strong") & (F.col("near_start") < F.col("end")) & (F.col("near_end") > F.col("start"))
     linked = (open_.join(near, close).groupBy("doc_id", "mark", "start", "kind", "end", "role")
-              .agg(has("account").alias("account"), has("secret").alias("secret"))
-              .where("case role when 'account' then secret when 'secret' then account else account and secret end")
+              .agg(has("account").alias("account"), has("secret").alias("secret"), F.bool_or(inside).alias("inside"))
+              .where("not inside and case role when 'account' then secret when 'secret' then account else account and secret end")
               .groupBy(F.col("doc_id").alias("near_doc"), F.col("mark").alias("near_mark"))
               .agg(F.collect_list(F.struct("start", "kind", "end")).alias("linked")))
     strong = F.filter("found", lambda s: s["kind"] <= 2)
-    outside = F.filter("linked", lambda w: ~F.exists(
-        strong, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
     return (rows.join(linked, (F.col("mark") == F.col("near_mark")) & F.col("doc_id").eqNullSafe(F.col("near_doc")), "left")
-            .select("doc_id", F.array_sort(F.concat(strong, F.coalesce(outside, F.array().cast(_SPANS)))).alias("spans")))
+            .select("doc_id", F.array_sort(F.concat(strong, F.coalesce("linked", F.array().cast(_SPANS)))).alias("spans")))
 
 
 def spans_text(spans: Column) -> Column:
