@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_WORDS = 5
+#: Words whose hashes are chained together.
+BLOCK = 256
 
 
 def _words(line: Column) -> Column:
@@ -39,11 +41,20 @@ def _halves(words: Column) -> Column:
 
 def _variants(words: Column) -> Column:
     """Keys of a line with each word left out in turn, and with a gap before, between and behind its words."""
-    def chain(items: Column) -> Column:  # hashes of the first 0, 1, 2, ... items
-        return F.aggregate(items, F.array(F.lit(0).cast("long")),
-                           lambda done, w: F.concat(done, F.array(F.xxhash64(F.element_at(done, -1), w))))
+    def chain(items: Column) -> Column:
+        """Hashes of the first 0, 1, 2, ... items, made block by block: one growing list would be copied for every item."""
+        def block(done: Column, i: Column) -> Column:
+            last = F.element_at(F.element_at(done, -1), -1)
+            hashes = F.aggregate(F.slice(items, i, BLOCK), F.array(last), lambda made, w: F.concat(
+                made, F.array(F.xxhash64(F.element_at(made, -1), w))))
+            return F.concat(done, F.array(F.slice(hashes, 2, BLOCK)))
 
-    parts = F.struct(chain(words).alias("head"), chain(F.reverse(words)).alias("tail"), F.size(words).alias("n"))
+        return F.flatten(F.aggregate(F.sequence(F.lit(1), F.size(items), F.lit(BLOCK)),
+                                     F.array(F.array(F.lit(0).cast("long"))), block))
+
+    lists = F.array(F.struct(words.alias("words"), F.reverse(words).alias("back")))
+    parts = F.transform(lists, lambda w: F.struct(
+        chain(w["words"]).alias("head"), chain(w["back"]).alias("tail"), F.size(w["words"]).alias("n")))
 
     def keys(p: Column) -> Column:
         left_out = F.transform(F.sequence(F.lit(0), p["n"] - 1), lambda i: F.struct(
@@ -52,7 +63,7 @@ def _variants(words: Column) -> Column:
             F.xxhash64(p["head"][i], p["tail"][p["n"] - i]).alias("key"), i.alias("at")))
         return F.concat(left_out, gap)
 
-    return F.flatten(F.transform(F.array(parts), keys))
+    return F.flatten(F.transform(parts, keys))
 
 
 def _one_edit_apart(a: Column, b: Column, at: Column) -> Column:
