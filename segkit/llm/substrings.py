@@ -31,8 +31,10 @@ from segkit.llm.words import Words, mix, text_chunks, windows
 ROW_BITS = 29
 BLOCK_BITS = 20
 #: Windows, and possibly repeated windows, that a task holds at once.
-FLUSH_WINDOWS = 1 << 20
+FLUSH_WINDOWS = 1 << 22
 FLUSH_CANDIDATES = 1 << 19
+#: The half of a span that holds its place.
+PLACE = (1 << 32) - 1
 
 
 def _pack(sorted_cells: np.ndarray) -> bytes:
@@ -49,10 +51,13 @@ def _cells(hashes: np.ndarray, row: int) -> np.ndarray:
     return ((hashes >> np.uint64(row * ROW_BITS)) & np.uint64((1 << ROW_BITS) - 1)).astype(np.uint32)
 
 
-def _sketch_rows(hashes: np.ndarray) -> pa.RecordBatch:
+def _sketch_rows(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+    """Sketch the windows whose cells ``held`` lists for each row; empties the lists."""
     block, seen, again = [], [], []
     for row in range(2):
-        cells = np.sort(_cells(hashes, row))
+        cells = np.concatenate(held[row])
+        held[row].clear()
+        cells.sort()
         first = np.append(True, cells[1:] != cells[:-1])
         once, more = cells[first], np.unique(cells[~first])
         edges = np.arange(0, (1 << ROW_BITS - BLOCK_BITS) + 1, dtype=np.int64) << BLOCK_BITS
@@ -68,16 +73,18 @@ def _sketch_rows(hashes: np.ndarray) -> pa.RecordBatch:
 
 def _sketcher(size: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
+        held, n = [[], []], 0
         for batch in batches:
             for words in text_chunks(batch.column(0)):
-                held.append(windows(words, size)[0])
-                n += len(held[-1])
+                hashes = windows(words, size)[0]
+                for row in range(2):
+                    held[row].append(_cells(hashes, row))
+                n += len(hashes)
                 if n >= FLUSH_WINDOWS:
-                    yield _sketch_rows(np.concatenate(held))
-                    held, n = [], 0
+                    yield _sketch_rows(held)
+                    n = 0
         if n:
-            yield _sketch_rows(np.concatenate(held))
+            yield _sketch_rows(held)
     return sketch
 
 
@@ -125,8 +132,9 @@ def _claims(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
 
     Only the smallest document of each window stays open for the other tasks
     (with its key); any later document's window is settled here.  Settled windows
-    in a row become one record.  ``span`` holds the place of the first window in
-    its upper half and the number of settled windows, 0 for an open one, below.
+    in a row become one record.  ``span`` holds the number of settled windows, 0 for
+    an open one, in its upper half and the place of the first window below.  What
+    differs from row to row stands together, so that a shuffle compresses the rest.
     """
     key, check, doc, text, at = (np.concatenate(x) for x in zip(*parts))
     order = np.lexsort((doc, check, key))
@@ -140,11 +148,11 @@ def _claims(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     head = np.flatnonzero(run)
     count = np.diff(np.append(head, len(late)))
     rows = np.concatenate([open_, late[head]])
-    span = at[rows] << 32 | np.concatenate([np.zeros(len(open_), np.int64), count])
+    span = np.concatenate([np.zeros(len(open_), np.int64), count]) << 32 | at[rows]
     key[late] = mix(doc[late].view(np.uint64))  # nothing left to compare: deal these out by document
     return pa.RecordBatch.from_arrays(
-        [pa.array(key[rows].view(np.int64)), pa.array(check[rows].view(np.int32)), pa.array(doc[rows]),
-         pa.array(text[rows]), pa.array(span)], ["key", "check", "doc", "text_hash", "span"])
+        [pa.array(doc[rows]), pa.array(text[rows]), pa.array(check[rows].view(np.int64)),
+         pa.array(key[rows].view(np.int64)), pa.array(span)], ["doc", "text_hash", "check", "key", "span"])
 
 
 def _candidates(size: int, sketch):
@@ -172,11 +180,11 @@ def _candidates(size: int, sketch):
 
 
 def _second_hash(words: Words, at: np.ndarray, size: int) -> np.ndarray:
-    """A further 16 bits for the windows that start at the given words."""
+    """A further 16 bits, the upper ones of each number, for the windows that start at the given words."""
     total = np.zeros(len(at), np.uint64)
     for j in range(size):
         total = total * np.uint64(0xD6E8FEB86659FD93) + (words.hashes[at + j] >> np.uint64(7))
-    return (total >> np.uint64(48)).astype(np.uint32)
+    return total & np.uint64(0xFFFF << 48)
 
 
 def _cut(size: int):
@@ -187,13 +195,13 @@ def _cut(size: int):
                 n = len(words.hashes)
                 delta = np.zeros(n + 1, np.int64)
                 mine = spans.slice(words.rows.start, words.rows.stop - words.rows.start)
-                flat = mine.flatten()
+                flat = mine.flatten().to_numpy(zero_copy_only=False)
                 if len(flat):
                     lengths = np.nan_to_num(mine.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
                     base = np.repeat(words.first[:-1], lengths)
-                    start = base + flat.field(0).to_numpy()
+                    start = base + (flat & PLACE)
                     np.add.at(delta, start, 1)
-                    np.add.at(delta, start + flat.field(1).to_numpy() + size - 1, -1)
+                    np.add.at(delta, start + (flat >> 32) + size - 1, -1)
                 keep = np.cumsum(delta[:-1]) == 0
                 kept_before = np.concatenate([[0], np.cumsum(keep)])[words.first]
                 start, end = words.start[keep], words.end[keep]
@@ -231,11 +239,11 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
               .repartition("block").sortWithinPartitions("block")
               .mapInArrow(_merge_blocks, "block int, repeated binary"))
     sketch = spark.sparkContext.broadcast({r.block: bytes(r.repeated) for r in merged.toLocalIterator()})
-    found = known.mapInArrow(_candidates(size, sketch), "key long, check int, doc long, text_hash long, span long")
-    count = F.col("span").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    found = known.mapInArrow(_candidates(size, sketch), "doc long, text_hash long, check long, key long, span long")
+    count = F.shiftright("span", 32)
     smallest = F.min(F.when(count == 0, F.col("doc"))).over(Window.partitionBy("key", "check"))
     late = (found.withColumn("smallest", smallest).where((count > 0) | (F.col("doc") > F.col("smallest")))
-            .select("doc", "text_hash", F.shiftright("span", 32).cast("int").alias("first"), F.greatest(count, F.lit(1)).alias("count"))
-            .groupBy("doc", "text_hash").agg(F.collect_set(F.struct("first", "count")).alias("spans")))
+            .select("doc", "text_hash", F.when(count == 0, F.col("span") + (1 << 32)).otherwise(F.col("span")).alias("span"))
+            .groupBy("doc", "text_hash").agg(F.collect_set("span").alias("spans")))
     return (rows.join(late, ["doc", "text_hash"], "left").select("doc", "text", "spans")
             .mapInArrow(_cut(size), "doc_id long, n_words long, n_removed long, kept_text string"))
