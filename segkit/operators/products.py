@@ -91,29 +91,66 @@ def product_words(products: DataFrame) -> DataFrame:
     return named.select("code", F.array_sort(F.array_distinct(words(both))).alias("words"))
 
 
+def _part_keys(sets: DataFrame, least: float) -> DataFrame:
+    """``sets`` (first, words) with the keys by which similar ones meet: of ``whole`` parts, and of parts with a word left out.
+
+    If the smaller of two similar sets has n words, they differ in at most
+    n * (1 / least - 1).  Dealt by hash into half as many parts and one more, they
+    differ in at most one word of some part.  ``marks`` holds 64 bits, each turned over by some of the words.
+    """
+    def parts(n: Column) -> Column:
+        needed = F.floor(F.floor(n * F.lit(1 / least - 1) + F.lit(1e-9)) / 2) + 1
+        step = F.pow(F.lit(2), F.greatest(F.floor(F.log2(needed)) - 1, F.lit(0)))  # so that sizes share few numbers of parts
+        return (F.ceil(needed / step) * step).cast("int")
+
+    size, zero = F.size("words"), F.lit(0).cast("long")
+    smallest = F.ceil(size * F.lit(least) - F.lit(1e-9)).cast("int")
+    part = lambda word: F.pmod(word, F.col("n")).cast("int")
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)).cast("int"))
+    hashed = sets.select("first", size.alias("size"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
+                         F.explode(F.array_distinct(F.transform(F.sequence(smallest, size), parts))).alias("n"))
+    # As output of a generator the parts are made once, not again for every word.
+    dealt = hashed.select("*", F.inline(F.array(F.struct(F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.aggregate(
+        F.filter("hashes", lambda w: part(w) == i), zero, lambda all_, w: all_.bitwiseXOR(w))).alias("parts")))))
+    return dealt.select(
+        "first", "size", F.aggregate("hashes", zero, lambda all_, w: all_.bitwiseXOR(bit(w))).alias("marks"),
+        F.transform("parts", lambda p, i: F.xxhash64("n", i, p)).alias("whole"),
+        F.transform("hashes", lambda w: F.xxhash64("n", part(w), F.col("parts")[part(w)].bitwiseXOR(w))).alias("less"))
+
+
+def sets_to_compare(sets: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (first, words) that may share ``least`` of the words found in either; none that do is missing.
+
+    Sets meet if a part of one equals that part of the other, or would with a word
+    left out.  Words that many sets hold don't bring them together on their own.
+    """
+    keys = _part_keys(sets, least).checkpoint()
+    side = lambda name, key: keys.select(F.col("first").alias(name), F.col("size").alias(f"size_{name}"),
+                                         F.col("marks").alias(f"marks_{name}"), F.explode(key).alias("key"))
+    most = (F.col("size_a") + F.col("size_b")) * F.lit((1 - least) / (1 + least)) + F.lit(1e-9)
+    near = (F.abs(F.col("size_a") - F.col("size_b")) <= most) & (F.bit_count(F.col("marks_a").bitwiseXOR(F.col("marks_b"))) <= most)
+    return (side("a", F.col("whole")).join(side("b", F.concat("whole", "less")), "key").where((F.col("a") != F.col("b")) & near)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
 def _similar_sets(sets: DataFrame, least: float) -> DataFrame:
     """For each word set, the most similar other one: ``first``, ``other`` and ``similarity``.
 
-    Two sets this similar share at least one of the rarest words of each (prefix
-    filtering), so only sets that do are compared.  Small sets that can't be as
-    similar without being equal take no part.
+    Small sets that can't be as similar without being equal take no part.
     """
     size = F.size("words")
     able = sets.where((size + 1) * F.lit(least) <= size + F.lit(1e-9)).select("first", "words")
-    each = able.select("first", F.explode("words").alias("word"))
-    counts = each.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    ranked = each.join(counts, "word").groupBy("first").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("ranked"))
-    # A similar set misses at most this share of the words, so one of the first few must be in it.
-    prefix = F.size("ranked") - F.ceil(F.size("ranked") * F.lit(least) - F.lit(1e-9)).cast("int") + 1
-    keys = ranked.select("first", F.explode(F.slice("ranked", F.lit(1), prefix)["word"]).alias("word")).join(able, "first")
-    others = keys.select("word", F.col("first").alias("other"), F.col("words").alias("other_words"))
-    sizes = F.least(size, F.size("other_words")) >= F.greatest(size, F.size("other_words")) * F.lit(least) - F.lit(1e-9)
-    shared = F.size(F.array_intersect("words", "other_words"))
-    pairs = (keys.join(others, "word").where((F.col("first") != F.col("other")) & sizes)
-             .select("first", "other", (shared / (size + F.size("other_words") - shared)).alias("similarity"))
+    # As output of a generator the shared words are counted once, not at each use of the number.
+    pairs = (sets_to_compare(able, least).join(able.select(F.col("first").alias("a"), F.col("words").alias("left")), "a")
+             .join(able.select(F.col("first").alias("b"), F.col("words").alias("right")), "b")
+             .select("a", "b", (F.size("left") + F.size("right")).alias("both"),
+                     F.explode(F.array(F.size(F.array_intersect("left", "right")))).alias("shared"))
+             .select("a", "b", (F.col("shared") / (F.col("both") - F.col("shared"))).alias("similarity"))
              .where(F.col("similarity") >= least))
+    each = pairs.select("similarity", F.inline(F.array(F.struct(F.col("a").alias("first"), F.col("b").alias("other")),
+                                                       F.struct(F.col("b").alias("first"), F.col("a").alias("other")))))
     best = F.min(F.struct((-F.col("similarity")).alias("minus"), "other")).alias("best")
-    return pairs.groupBy("first").agg(best).select("first", "best.other", (-F.col("best.minus")).alias("similarity"))
+    return each.groupBy("first").agg(best).select("first", "best.other", (-F.col("best.minus")).alias("similarity"))
 
 
 def duplicate_products(products: DataFrame, least: float = 0.8) -> DataFrame:
@@ -124,7 +161,7 @@ def duplicate_products(products: DataFrame, least: float = 0.8) -> DataFrame:
     sets are compared, so many products of one name don't multiply.  Among
     equally similar products the smallest code is named.
     """
-    named = product_words(products)
+    named = product_words(products).checkpoint()
     sets = named.groupBy("words").agg(F.min("code").alias("first"), F.count(F.lit(1)).alias("n")).checkpoint()
     placed = named.join(sets, "words").select("code", "first", "n")
     second = placed.where((F.col("n") > 1) & (F.col("code") != F.col("first"))).groupBy("first").agg(F.min("code").alias("second"))

@@ -42,6 +42,18 @@ def test_duplicates_equal_comparing_all_pairs(spark):
     assert got == want and len({s for s, _ in want.values()}) > 2
 
 
+def test_sets_of_common_words_are_hardly_compared(spark):
+    r = random.Random(2)
+    sets = {str(i): frozenset(r.sample(range(60), r.choice([4, 5, 6, 8, 9, 10, 30, 40]))) for i in range(1500)}
+    for i in range(60):  # one word more, or another one
+        sets[f"n{i}"] = sets[str(i)] ^ {60 + i} ^ ({min(sets[str(i)])} if len(sets[str(i)]) > 8 else set())
+    rows = [(k, sorted(map(str, v))) for k, v in sets.items()]
+    got = {tuple(x) for x in P.sets_to_compare(spark.createDataFrame(rows, "first string, words array<string>"), 0.8).collect()}
+    alike = {(a, b) for a, b in itertools.combinations(sorted(sets), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert len(alike) >= 60 and alike <= got
+    assert len(got) < len(sets) ** 2 / 100
+
+
 def test_revisions_are_set_against_their_own_time(spark):
     r = random.Random(2)
     cell = lambda: r.choice(["1", "2.5", "99", "x", None]) if r.random() < 0.3 else str(r.randint(0, 9))
