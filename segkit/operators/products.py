@@ -190,13 +190,26 @@ def count_by_grade(products: DataFrame) -> DataFrame:
                           F.when(level == 0, F.col("once")).otherwise(F.col("n")).alias("products"))
 
 
+def _cell(columns: Sequence[Column], width: float) -> Column:
+    """A key of the cell that a point lies in."""
+    return F.xxhash64(*[F.floor(c / width) for c in columns])
+
+
+def _first_spacing(points: DataFrame, columns: Sequence[str], spacing: float) -> float:
+    """``spacing``, or so many times a third of it that cells hold few points."""
+    tried = [spacing / 3 ** i for i in range(8)]
+    row = points.agg(F.count(F.lit(1)), *[F.approx_count_distinct(_cell([F.col(c) for c in columns], 2 * s)) for s in tried]).first()
+    return next((s for s, cells in zip(tried, row[1:]) if row[0] <= 4 * cells), tried[-1])
+
+
 def nearest_points(queries: DataFrame, points: DataFrame, columns: Sequence[str], spacing: float = 0.1) -> DataFrame:
     """The nearest of ``points`` to each query: id, nearest (its id) and distance, null without any point.
 
-    Both tables have a unique ``id`` and the ``columns``.  Space is cut into cells and
-    each query compared with the points of its own and the adjacent cells.  A
-    point found closer than the cells are wide is the nearest; the other queries
-    go on with cells three times as wide.  Most find a point while cells hold few.
+    Both tables have a unique ``id`` and the ``columns``.  Space is cut into cells twice as
+    wide as ``spacing``, and each query compared with the points of the cells that
+    lie no farther off than that.  A point found within ``spacing`` is the nearest; the other queries
+    go on with three times the spacing.  Where points lie close the first
+    spacing is smaller, so that most queries find a point while cells hold few.
     """
     bounds = queries.select(*columns).unionAll(points.select(*columns)).agg(
         *[(F.max(c) - F.min(c)).alias(c) for c in columns]).first()
@@ -204,19 +217,26 @@ def nearest_points(queries: DataFrame, points: DataFrame, columns: Sequence[str]
     # Equal points are one, named by the smallest id; equal queries are asked once.
     points = points.groupBy(*columns).agg(F.min("id").alias("nearest")).checkpoint()
     left = queries.select(*columns).distinct()
-    cell = lambda c, width: F.floor(F.col(c) / width)
+    spacing = _first_spacing(points, columns, spacing)
+    squares = sum(((F.col(c) - F.col(f"{c}_p")) * (F.col(c) - F.col(f"{c}_p")) for c in columns), F.lit(0.0))
+
+    def compared(asked: DataFrame, width: float) -> DataFrame:
+        """``asked`` beside each point of the cells around it."""
+        here = points.select("nearest", *[F.col(c).alias(f"{c}_p") for c in columns], _cell([F.col(c) for c in columns], width).alias("cell"))
+        for c in columns:
+            ends = [F.floor((F.col(c) + side * width / 2) / width) for side in (-1, 1)]
+            asked = asked.select("*", F.explode(F.sequence(*ends)).alias(f"_{c}"))
+        asked = asked.withColumn("cell", F.xxhash64(*[f"_{c}" for c in columns])).drop(*[f"_{c}" for c in columns])
+        return asked.join(here, "cell").withColumn("to_point", F.sqrt(squares))
+
     answers = []
     while True:
-        near = [F.explode(F.sequence(cell(c, spacing) - 1, cell(c, spacing) + 1)).alias(f"_{c}") for c in columns]
-        asked = left
-        for n in near:
-            asked = asked.select("*", n)
-        here = points.select("nearest", *[F.col(c).alias(f"{c}_p") for c in columns], *[cell(c, spacing).alias(f"_{c}") for c in columns])
-        squares = sum(((F.col(c) - F.col(f"{c}_p")) * (F.col(c) - F.col(f"{c}_p")) for c in columns), F.lit(0.0))
-        best = (asked.join(here, [f"_{c}" for c in columns]).select(*columns, F.struct(F.sqrt(squares).alias("distance"), "nearest").alias("best"))
-                .groupBy(*columns).agg(F.min("best").alias("best")))
         last = spacing > widest
-        found = best.where(F.lit(last) | (F.col("best.distance") <= spacing)).checkpoint()
+        # The distance alone is a number, of which tasks keep the smallest without sorting; the point is named afterwards.
+        closest = compared(left, 2 * spacing).groupBy(*columns).agg(F.min("to_point").alias("distance"))
+        closest = closest.where(F.lit(last) | (F.col("distance") <= spacing)).checkpoint()
+        found = (compared(closest, 2 * spacing).where("to_point = distance").groupBy(*columns, "distance")
+                 .agg(F.min("nearest").alias("nearest")).checkpoint())
         answers.append(found)
         left = left.join(found, list(columns), "left_anti").checkpoint()
         if last or left.isEmpty():
@@ -225,4 +245,4 @@ def nearest_points(queries: DataFrame, points: DataFrame, columns: Sequence[str]
     known = answers[0]
     for a in answers[1:]:
         known = known.unionAll(a)
-    return queries.join(known, list(columns), "left").select("id", "best.nearest", "best.distance")
+    return queries.join(known, list(columns), "left").select("id", "nearest", "distance")

@@ -214,3 +214,13 @@ def test_nearest_points_equal_comparing_all(spark):
         assert x["distance"] == pytest.approx(far.min()) and far[int(x["nearest"])] == pytest.approx(far.min())
     none = P.nearest_points(frame(queries), frame(points).limit(0), ["a", "b", "c"]).collect()
     assert len(none) == 220 and {(x["nearest"], x["distance"]) for x in none} == {(None, None)}
+
+
+def test_close_points_are_searched_in_finer_cells(spark):
+    r = np.random.default_rng(9)
+    points, queries = np.concatenate([r.random((2000, 3)) / 5, r.normal(0, 4, (20, 3))]), np.concatenate([r.random((100, 3)) / 5, r.normal(0, 4, (20, 3))])
+    frame = lambda rows: spark.createDataFrame([(str(i), *map(float, v)) for i, v in enumerate(rows)], "id string, a double, b double, c double")
+    assert P._first_spacing(frame(points), ["a", "b", "c"], 0.1) < 0.05 < P._first_spacing(frame(points[2000:]), ["a", "b", "c"], 0.1)
+    for x in P.nearest_points(frame(queries), frame(points), ["a", "b", "c"]).collect():
+        far = np.linalg.norm(points - queries[int(x["id"])], axis=1)
+        assert x["distance"] == pytest.approx(far.min()) and int(x["nearest"]) == far.argmin()
