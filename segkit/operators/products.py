duplicate_products: move the words of all products once, as plain text

Symptom: Finding duplicates shuffled 282 MB for 0.03 GB of products.
Evidence: The words of every product were shuffled twice to join them with the sets of equal words, 39 MB each time, because the two uses had different filters. Arrays of short strings also take about twice the room of the same words as text.
Fix: Join products with the sets once and keep the two codes that result. Words travel as text joined by spaces and are split only where they are compared. Whether a set needs an answer travels with its words, which saves a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 806 -> 634 s, shuffle 4.98 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 294 -> 252 MB; at 6 GB of input CPU 5624 -> 3426 s, shuffle 59.37 -> 19.08 GB, spill 35.04 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 217 -> 189 s, peak JVM execution memory of a task 980 -> 419 MB; with hot keys, at 1 GB of input CPU 750 -> 689 s, shuffle 4.98 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 294 -> 252 MB.

@@ -84,11 +84,14 @@ def revisions_as_of(new: DataFrame, old: DataFrame) -> DataFrame:
 
 
 def product_words(products: DataFrame) -> DataFrame:
-    """``code`` and the sorted distinct words of name and brands; products whose name has no word are left out."""
+    """``code`` and the sorted distinct ``words`` of name and brands, joined by spaces.
+
+    Products whose name has no word are left out.
+    """
     words = lambda text: F.regexp_extract_all(F.lower(text), F.lit(f"({WORD})"), 1)
     named = products.where(F.col("product_name").rlike(WORD))
     both = F.concat_ws(" ", "product_name", "brands")
-    return named.select("code", F.array_sort(F.array_distinct(words(both))).alias("words"))
+    return named.select("code", F.array_join(F.array_sort(F.array_distinct(words(both))), " ").alias("words"))
 
 
 def _part_keys(sets: DataFrame, least: float) -> DataFrame:
@@ -134,21 +137,25 @@ def sets_to_compare(sets: DataFrame, least: float) -> DataFrame:
 
 
 def _similar_sets(sets: DataFrame, least: float) -> DataFrame:
-    """For each word set, the most similar other one: ``first``, ``other`` and ``similarity``.
+    """For each word set that is ``wanted``, the most similar other one: ``first``, ``other`` and ``similarity``.
 
-    Small sets that can't be as similar without being equal take no part.
+    ``sets`` has first, words (joined by spaces) and wanted.  Small sets that can't
+    be as similar without being equal take no part.
     """
-    size = F.size("words")
-    able = sets.where((size + 1) * F.lit(least) <= size + F.lit(1e-9)).select("first", "words")
+    split = lambda text: F.split(text, " ")
+    size = F.size(split("words"))
+    able = sets.where((size + 1) * F.lit(least) <= size + F.lit(1e-9)).select("first", "words", "wanted")
+    side = lambda name: able.select(F.col("first").alias(name), F.col("words").alias(f"words_{name}"), F.col("wanted").alias(f"wanted_{name}"))
     # As output of a generator the shared words are counted once, not at each use of the number.
-    pairs = (sets_to_compare(able, least).join(able.select(F.col("first").alias("a"), F.col("words").alias("left")), "a")
-             .join(able.select(F.col("first").alias("b"), F.col("words").alias("right")), "b")
-             .select("a", "b", (F.size("left") + F.size("right")).alias("both"),
+    pairs = (sets_to_compare(able.select("first", split("words").alias("words")), least).join(side("a"), "a").join(side("b"), "b")
+             .where("wanted_a or wanted_b")
+             .select("a", "b", "wanted_a", "wanted_b", split("words_a").alias("left"), split("words_b").alias("right"))
+             .select("a", "b", "wanted_a", "wanted_b", (F.size("left") + F.size("right")).alias("both"),
                      F.explode(F.array(F.size(F.array_intersect("left", "right")))).alias("shared"))
-             .select("a", "b", (F.col("shared") / (F.col("both") - F.col("shared"))).alias("similarity"))
+             .withColumn("similarity", F.col("shared") / (F.col("both") - F.col("shared")))
              .where(F.col("similarity") >= least))
-    each = pairs.select("similarity", F.inline(F.array(F.struct(F.col("a").alias("first"), F.col("b").alias("other")),
-                                                       F.struct(F.col("b").alias("first"), F.col("a").alias("other")))))
+    way = lambda first, other: F.struct(F.col(first).alias("first"), F.col(other).alias("other"), F.col(f"wanted_{first}").alias("wanted"))
+    each = pairs.select("similarity", F.inline(F.array(way("a", "b"), way("b", "a")))).where("wanted")
     best = F.min(F.struct((-F.col("similarity")).alias("minus"), "other")).alias("best")
     return each.groupBy("first").agg(best).select("first", "best.other", (-F.col("best.minus")).alias("similarity"))
 
@@ -163,13 +170,14 @@ def duplicate_products(products: DataFrame, least: float = 0.8) -> DataFrame:
     """
     named = product_words(products).checkpoint()
     sets = named.groupBy("words").agg(F.min("code").alias("first"), F.count(F.lit(1)).alias("n")).checkpoint()
-    placed = named.join(sets, "words").select("code", "first", "n")
-    second = placed.where((F.col("n") > 1) & (F.col("code") != F.col("first"))).groupBy("first").agg(F.min("code").alias("second"))
-    twins = placed.where("n > 1").join(second, "first").select(
+    # Kept, as both uses would move the words of all products again.
+    equal = named.join(sets.where("n > 1"), "words").select("code", "first").checkpoint()
+    second = equal.where(F.col("code") != F.col("first")).groupBy("first").agg(F.min("code").alias("second"))
+    twins = equal.join(second, "first").select(
         "code", F.when(F.col("code") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("duplicate_code"),
         F.lit(1.0).alias("similarity"))
-    alike = (sets.where("n = 1").select("first").join(_similar_sets(sets, least), "first")
-             .select(F.col("first").alias("code"), F.col("other").alias("duplicate_code"), "similarity"))
+    alike = _similar_sets(sets.select("first", "words", (F.col("n") == 1).alias("wanted")), least).select(
+        F.col("first").alias("code"), F.col("other").alias("duplicate_code"), "similarity")
     return twins.unionByName(alike)
 
 

@@ -42,6 +42,13 @@ def test_duplicates_equal_comparing_all_pairs(spark):
     assert got == want and len({s for s, _ in want.values()}) > 2
 
 
+def test_words_of_all_products_are_moved_once_to_name_equal_ones(spark):
+    rows = [("b", "Lait", "x"), ("a", "lait X", None), (None, "LAIT x", ""), ("c", "thé", None), (None, "Thé", None), ("d", None, "x"), ("e", "", "x")]
+    found = P.duplicate_products(spark.createDataFrame(rows, "code string, product_name string, brands string"))
+    assert {tuple(x) for x in found.collect()} == {("a", "b", 1.0), ("b", "a", 1.0), (None, "a", 1.0)}
+    assert "hashpartitioning(words" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sets_of_common_words_are_hardly_compared(spark):
     r = random.Random(2)
     sets = {str(i): frozenset(r.sample(range(60), r.choice([4, 5, 6, 8, 9, 10, 30, 40]))) for i in range(1500)}
