duplicate_products: compare word sets through fewer keys

Symptom: The largest shuffle of the duplicate search carried 2.9 million keys for 300062 different word sets, 68 MB.
Evidence: Every word of a set gave a key without that word, for every part of the set. Two similar sets can't use up their difference on all parts at once, so many of these keys could never be the only ones to match. Sets of four words had such keys although no smaller set can be similar to them.
Fix: Only as many parts as the allowed difference needs give keys with a word left out, and none if no smaller set can be similar. The key of a whole set is no longer looked up among different sets. Every pair that may be similar still meets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 806 -> 634 s, shuffle 4.98 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 294 -> 252 MB; at 6 GB of input CPU 5624 -> 3426 s, shuffle 59.37 -> 19.08 GB, spill 35.04 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 217 -> 189 s, peak JVM execution memory of a task 980 -> 419 MB; with hot keys, at 1 GB of input CPU 750 -> 689 s, shuffle 4.98 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 294 -> 252 MB.

@@ -97,42 +97,52 @@ def product_words(products: DataFrame) -> DataFrame:
 def _part_keys(sets: DataFrame, least: float) -> DataFrame:
     """``sets`` (first, words) with the keys by which similar ones meet: of ``whole`` parts, and of parts with a word left out.
 
-    If the smaller of two similar sets has n words, they differ in at most
-    n * (1 / least - 1).  Dealt by hash into half as many parts and one more, they
-    differ in at most one word of some part.  ``marks`` holds 64 bits, each turned over by some of the words.
+    If the smaller of two similar sets has m words, they differ in at most
+    m * (1 / least - 1).  Dealt by hash into ``n`` parts, half as many and one more, they
+    differ in at most one word of some part.  If that is none of the first parts, one
+    of the others is equal: only as many parts as would use up the difference need keys
+    with a word left out.  ``marks`` holds 64 bits, each turned over by some of the words.
     """
-    def parts(n: Column) -> Column:
-        needed = F.floor(F.floor(n * F.lit(1 / least - 1) + F.lit(1e-9)) / 2) + 1
+    differing = lambda m: F.floor(m * F.lit(1 / least - 1) + F.lit(1e-9))
+
+    def parts(m: Column) -> Column:
+        needed = F.floor(differing(m) / 2) + 1
         step = F.pow(F.lit(2), F.greatest(F.floor(F.log2(needed)) - 1, F.lit(0)))  # so that sizes share few numbers of parts
         return (F.ceil(needed / step) * step).cast("int")
 
     size, zero = F.size("words"), F.lit(0).cast("long")
     smallest = F.ceil(size * F.lit(least) - F.lit(1e-9)).cast("int")
+    # Of the sizes with one number of parts, the largest may differ most.
+    smaller = F.filter(F.sequence(smallest, size), lambda m: (m == size) | (parts(m) != parts(m + 1)))
+    # If no similar set is smaller, none lacks a word of this one.
+    cut = lambda m: F.when(smallest < size, differing(m) + 1 - parts(m)).otherwise(0)
     part = lambda word: F.pmod(word, F.col("n")).cast("int")
     bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)).cast("int"))
     hashed = sets.select("first", size.alias("size"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
-                         F.explode(F.array_distinct(F.transform(F.sequence(smallest, size), parts))).alias("n"))
+                         F.inline(F.transform(smaller, lambda m: F.struct(parts(m).alias("n"), cut(m).alias("cut")))))
     # As output of a generator the parts are made once, not again for every word.
     dealt = hashed.select("*", F.inline(F.array(F.struct(F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.aggregate(
         F.filter("hashes", lambda w: part(w) == i), zero, lambda all_, w: all_.bitwiseXOR(w))).alias("parts")))))
     return dealt.select(
-        "first", "size", F.aggregate("hashes", zero, lambda all_, w: all_.bitwiseXOR(bit(w))).alias("marks"),
+        "first", "size", "n", F.aggregate("hashes", zero, lambda all_, w: all_.bitwiseXOR(bit(w))).alias("marks"),
         F.transform("parts", lambda p, i: F.xxhash64("n", i, p)).alias("whole"),
-        F.transform("hashes", lambda w: F.xxhash64("n", part(w), F.col("parts")[part(w)].bitwiseXOR(w))).alias("less"))
+        F.transform(F.filter("hashes", lambda w: part(w) < F.col("cut")), lambda w: F.xxhash64("n", part(w), F.col("parts")[part(w)].bitwiseXOR(w))).alias("less"))
 
 
 def sets_to_compare(sets: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) of ``sets`` (first, words) that may share ``least`` of the words found in either; none that do is missing.
 
-    Sets meet if a part of one equals that part of the other, or would with a word
+    No two sets are equal.  They meet if a part of one equals that part of the other, or would with a word
     left out.  Words that many sets hold don't bring them together on their own.
     """
     keys = _part_keys(sets, least).checkpoint()
     side = lambda name, key: keys.select(F.col("first").alias(name), F.col("size").alias(f"size_{name}"),
                                          F.col("marks").alias(f"marks_{name}"), F.explode(key).alias("key"))
+    # A single part is the set itself, which no other one equals.
+    others = F.when(F.col("n") > 1, F.concat("whole", "less")).otherwise(F.col("less"))
     most = (F.col("size_a") + F.col("size_b")) * F.lit((1 - least) / (1 + least)) + F.lit(1e-9)
     near = (F.abs(F.col("size_a") - F.col("size_b")) <= most) & (F.bit_count(F.col("marks_a").bitwiseXOR(F.col("marks_b"))) <= most)
-    return (side("a", F.col("whole")).join(side("b", F.concat("whole", "less")), "key").where((F.col("a") != F.col("b")) & near)
+    return (side("a", F.col("whole")).join(side("b", others), "key").where((F.col("a") != F.col("b")) & near)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 

@@ -61,6 +61,25 @@ def test_sets_of_common_words_are_hardly_compared(spark):
     assert len(got) < len(sets) ** 2 / 100
 
 
+def test_sets_at_the_limit_of_similarity_meet_through_few_keys(spark):
+    r = random.Random(3)
+    pairs = []
+    for n in [*range(4, 45), 100, 290] * 4:
+        base = frozenset(r.sample(range(100000), n))
+        most = max(k for k in range(n) if (n - k // 2) >= 0.8 * (n + k - k // 2))  # k words differ, half of them left out
+        if most:
+            left_out = r.choice([most // 2, r.randint(0, most // 2)])
+            added = max(k for k in range(n) if n - left_out >= 0.8 * (n + k))
+            pairs.append((base, base - set(r.sample(sorted(base), left_out)) | set(r.sample(range(100000, 200000), added))))
+    sets = [s for p in pairs for s in p if p[0] != p[1]]
+    frame = spark.createDataFrame([(f"{i:04}", sorted(map(str, s))) for i, s in enumerate(sets)], "first string, words array<string>")
+    got = {tuple(x) for x in P.sets_to_compare(frame, 0.8).collect()}
+    assert len(sets) > 300 and {(f"{i:04}", f"{i + 1:04}") for i in range(0, len(sets), 2)} <= got
+    keys = P._part_keys(frame, 0.8).groupBy("size").agg(F.avg(F.size("less")).alias("less")).collect()
+    less = {x["size"]: x["less"] for x in keys}
+    assert less[4] == 0 and less[5] == 5 and less[10] < 8
+
+
 def test_revisions_are_set_against_their_own_time(spark):
     r = random.Random(2)
     cell = lambda: r.choice(["1", "2.5", "99", "x", None]) if r.random() < 0.3 else str(r.randint(0, 9))
