@@ -16,19 +16,23 @@ def frequent_word_sets(texts: DataFrame, text_col: str = "text", share: float =
 
     Returns words (joined by spaces), size, texts, share, and lift: how much more
     often the words meet than if they were spread independently.  Null texts
-    don't count.  Trees are built in parallel, one part for each frequent word.
+    don't count.  The texts are read and split once; their words are kept, on disk
+    if need be, until all trees are built.  Trees are built in parallel, one part for each frequent word.
     At most 1 / ``share`` times the words of an average text are frequent, and only these reach the driver.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit(f"({WORD})"), 1))
-    baskets = texts.where(F.col(text_col).isNotNull()).select(words.alias("items"))
+    baskets = texts.where(F.col(text_col).isNotNull()).select(words.alias("items")).persist()
     schema = "words string, size int, texts bigint, share double, lift double"
-    total = baskets.count()
-    needed = max(least, math.ceil(share * total - 1e-9))
-    if total < needed:
-        return texts.sparkSession.createDataFrame([], schema)
-    # Half a text less, as the share is turned back into a number of texts and rounded up.
-    found = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets.where(F.col("freq") >= needed)
-    found = found.checkpoint()
+    try:
+        total = baskets.count()
+        needed = max(least, math.ceil(share * total - 1e-9))
+        if total < needed:
+            return texts.sparkSession.createDataFrame([], schema)
+        # Half a text less, as the share is turned back into a number of texts and rounded up.
+        found = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets.where(F.col("freq") >= needed)
+        found = found.checkpoint()
+    finally:
+        baskets.unpersist()
     alone = {r["items"][0]: r["freq"] / total for r in found.where(F.size("items") == 1).collect()}
     shares = F.create_map(*[F.lit(x) for pair in alone.items() for x in pair]) if alone else F.create_map().cast("map<string,double>")
     together = F.aggregate("items", F.lit(1.0), lambda product, word: product * shares[word])

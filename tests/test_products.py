@@ -188,6 +188,23 @@ def test_word_sets_equal_counting_all_sets(spark):
     assert frequent_word_sets(spark.createDataFrame([("a b",)], "text string")).count() == 0
 
 
+def test_texts_are_read_once_to_find_word_sets(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [("salt water",), ("Water, salt",), ("salt",), (None,), ("",)]
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    texts = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "text string")
+    found = frequent_word_sets(texts, share=0.5, least=2).collect()
+    assert [tuple(x) for x in found] == [("salt water", 2, 2, 0.5, pytest.approx(0.5 / (0.75 * 0.5)))]
+    assert read.value == len(rows)
+    assert frequent_word_sets(texts, least=10).count() == 0
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
 def _log_density(x, weights, means, covariances):
     parts = []
     for w, m, c in zip(weights, means, covariances):
