op5_benchmark_leaks, pipeline: move only document parts that share words with an item

Symptom: The search for benchmark items shuffled 569 MB for 0.51 GB of documents, more than it read.
Evidence: Every document's text was shuffled, 565 MB, to join it with the places where windows start. Only 6869 of 256410 documents share a run of words with an item.
Fix: While documents are read, their runs of words meet the runs of all items, which are broadcast up to a fixed number as before. Only parts of documents with a shared run go on. Parts are of bounded length and overlap by the longest item, so no window is cut and a long document that is all benchmark costs no more than its length. With more runs of items than may be broadcast, texts are joined as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 959 -> 420 s, shuffle 0.69 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 68 -> 37 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 7298 -> 2246 s, shuffle 6.92 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 126 -> 61 s, peak JVM execution memory of a task 177 -> 202 MB; with hot keys, at 0.6 GB of input CPU 547 -> 300 s, shuffle 0.20 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 44 -> 17 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -8,6 +8,9 @@ fingerprints of their weighted shingles.  Fingerprints are cut into one block
 more than the number of bits that may differ, so two within that radius agree on
 some block at least: a join on blocks finds them all.  The exact weighted
 similarity of the shingles then decides.
+
+Few documents share a run with an item.  Long ones are cut into overlapping parts,
+and only parts with a shared run are moved between machines.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ SHINGLE = 5
 RADIUS = 20
 #: Shingles of all items that are sent to every task; with more, both sides are shuffled.
 BROADCAST_SHINGLES = 1 << 21
+#: Windows that start in one part of a document, at least.
+PART = 512
 
 
 def _shingles(text: Column) -> Column:
@@ -50,6 +55,19 @@ def _blocks(fingerprint: Column, radius: int) -> Column:
         F.lit((1 << b - a) - 1).cast("long")).alias("value")) for i, (a, b) in enumerate(zip(edges, edges[1:]))])
 
 
+def _sharing_parts(texts: DataFrame, marks: DataFrame, starts: int, longest: int) -> DataFrame:
+    """Parts of ``texts`` (doc_id, mark, text) that hold a shingle of ``marks``: doc_id, mark, ``part`` (its first place) and ``runs``.
+
+    ``starts`` windows of up to ``longest`` shingles start in each part and lie in it as a whole.
+    ``marks`` has to be broadcast: every shingle meets it with its part beside it.
+    """
+    places = F.sequence(F.lit(0), F.greatest(F.size("all") - 1, F.lit(0)), F.lit(starts))
+    parts = (texts.select("doc_id", "mark", _shingles(F.col("text")).alias("all"))
+             .select("doc_id", "mark", F.inline(F.transform(places, lambda at: F.struct(
+                 at.alias("part"), F.slice("all", at + 1, starts + longest - 1).alias("runs"))))))
+    return parts.select("*", F.explode("runs").alias("shingle")).join(marks, "shingle", "left_semi").drop("shingle").distinct()
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, radius: int = RADIUS) -> DataFrame:
     """Benchmark items that documents contain.
 
@@ -63,25 +81,32 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, r
     tests = (items.select("item_id", _shingles(F.col("text").cast("string")).alias("item")).where(F.size("item") > 0)
              .dropDuplicates().withColumn("length", F.size("item")).checkpoint())
     marks = tests.select("length", F.explode("item").alias("shingle")).distinct()
-    if marks.count() <= BROADCAST_SHINGLES:
-        marks = F.broadcast(marks)
+    n_marks, longest = marks.agg(F.count(F.lit(1)), F.coalesce(F.max("length"), F.lit(1))).first()
 
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("mark"))
-    starts = (texts.select("doc_id", "mark", F.posexplode(_shingles(F.col("text"))).alias("place", "shingle"))
-              .join(marks, "shingle").groupBy(F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark"))
+    if n_marks <= BROADCAST_SHINGLES:
+        marks, in_part, runs = F.broadcast(marks), max(PART, 4 * longest), F.col("runs")
+        parts = _sharing_parts(texts, marks, in_part, longest).checkpoint()
+    else:  # each text is one part
+        in_part, runs = (1 << 31) - 1, _shingles(F.col("text"))
+        parts = texts.withColumn("part", F.lit(0))
+    starts = (parts.select("doc_id", "mark", "part", F.posexplode(runs).alias("place", "shingle"))
+              .join(marks, "shingle").groupBy(F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark"), F.col("part").alias("_part"))
               .agg(F.array_sort(F.collect_set(F.struct("length", F.col("place").alias("first_word")))).alias("shared")))
 
     def enough(start: Column, i: Column) -> Column:
-        """Whether the window at a shared run holds as many shared runs as the similarity takes at least."""
+        """Whether the window at a shared run is the part's own and holds as many shared runs as the similarity takes at least."""
         needed = F.ceil(start["length"] * min_similarity - 1e-9).cast("int")
         last = F.get("shared", i + F.greatest(needed, F.lit(1)) - 1)
-        return F.coalesce((last["length"] == start["length"]) & (last["first_word"] < start["first_word"] + start["length"]), F.lit(False))
-
-    starts = starts.select("_doc", "_mark", F.filter("shared", enough).alias("starts")).where(F.size("starts") > 0)
-    windows = (texts.join(starts, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("mark") == F.col("_mark")))
-               .select("doc_id", "mark", _shingles(F.col("text")).alias("all"), "starts")
-               .select("doc_id", "mark", "all", F.explode("starts").alias("s"))
-               .select("doc_id", "mark", "s.*", F.slice("all", F.col("s.first_word") + 1, F.col("s.length")).alias("window")))
+        return (start["first_word"] < in_part) & F.coalesce((last["length"] == start["length"]) & (last["first_word"] < start["first_word"] + start["length"]), F.lit(False))
+
+    starts = starts.select("_doc", "_mark", "_part", F.filter("shared", enough).alias("starts")).where(F.size("starts") > 0)
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("mark") == F.col("_mark")) & (F.col("part") == F.col("_part"))
+    windows = (parts.join(starts, same)
+               .select("doc_id", "mark", "part", runs.alias("all"), "starts")
+               .select("doc_id", "mark", "part", "all", F.explode("starts").alias("s"))
+               .select("doc_id", "mark", (F.col("part") + F.col("s.first_word")).alias("first_word"), "s.length",
+                       F.slice("all", F.col("s.first_word") + 1, F.col("s.length")).alias("window")))
     blocks = windows.select("doc_id", "mark", "first_word", "length", _weighted(F.col("window")).alias("window"),
                             _fingerprint(F.col("window")).alias("print")).withColumn("b", F.explode(_blocks(F.col("print"), radius)))
     against = (tests.select("item_id", "length", _weighted(F.col("item")).alias("item"), _fingerprint(F.col("item")).alias("item_print"))

@@ -52,6 +52,29 @@ def test_most_similar_window_is_found_among_all(spark):
     assert contamination.find_leaks(twice, frame(items, "item_id").limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_items_are_found_anywhere_in_long_texts(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(contamination, "BROADCAST_SHINGLES", contamination.BROADCAST_SHINGLES if broadcast else 0)
+    item = [f"item{i}" for i in range(60)]
+    places = [0, 1, 452, 480, 511, 512, 513, 1000, 1024, 1400]
+    docs = [[f"w{j}" for j in range(p)] + item + [f"v{j}" for j in range(1500 - p)] for p in places]
+    rows = [(p, " ".join(words)) for p, words in zip(places, docs)] + [(7, None), (8, ""), (None, " ".join(item)), (0, " ".join(item[:-3]))]
+    rows += [(9, " ".join(item + ["x"] * 700 + item)), (9, " ".join(item + ["x"] * 700 + item))]
+    found = contamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "too short")], "item_id long, text string"))
+    got = sorted(((x["doc_id"], x["first_word"], x["n_shingles"], round(x["similarity"], 3)) for x in found.collect()), key=str)
+    assert got == sorted([*[(p, p, 56, 1.0) for p in places], (None, 0, 56, 1.0), (0, 0, 56, round(53 / 56, 3)), (9, 0, 56, 1.0)], key=str)
+
+
+def test_only_texts_that_share_words_with_an_item_are_moved(spark):
+    item = " ".join(f"item{i}" for i in range(20))
+    rows = [(i, f"{i} " + " ".join(f"w{j}" for j in range(50))) for i in range(200)] + [(200, f"before {item} after")]
+    found = contamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [x["doc_id"] for x in found.collect()] == [200]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "xxhash64(text" not in plan and "text#" not in plan  # what is left to do starts from the parts that share words
+
+
 def test_stages_keep_columns_of_any_name(spark, tmp_path):
     item = " ".join(f"word{i}" for i in range(20))
     rows = [(1, f"before it {item} behind it", "en", "a"), (2, "a clean text of seven words here", "en", "b")]
