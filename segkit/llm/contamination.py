op5_benchmark_leaks, pipeline: make the fingerprint of a window once

Symptom: Comparing windows with benchmark items took most of the CPU time of the search, 278 of about 400 seconds over 0.51 GB of documents.
Evidence: The plan had a filter that checked that fingerprints and shingles are not null. It contained their whole formulas, with the cutting of the window repeated inside their loops.
Fix: Fingerprints and numbered shingles come out of a generator, so the filter reads finished values. The values are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 959 -> 420 s, shuffle 0.69 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 68 -> 37 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 7298 -> 2246 s, shuffle 6.92 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 126 -> 61 s, peak JVM execution memory of a task 177 -> 202 MB; with hot keys, at 0.6 GB of input CPU 547 -> 300 s, shuffle 0.20 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 44 -> 17 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -107,9 +107,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_similarity: float = 0.8, r
                .select("doc_id", "mark", "part", "all", F.explode("starts").alias("s"))
                .select("doc_id", "mark", (F.col("part") + F.col("s.first_word")).alias("first_word"), "s.length",
                        F.slice("all", F.col("s.first_word") + 1, F.col("s.length")).alias("window")))
-    blocks = windows.select("doc_id", "mark", "first_word", "length", _weighted(F.col("window")).alias("window"),
-                            _fingerprint(F.col("window")).alias("print")).withColumn("b", F.explode(_blocks(F.col("print"), radius)))
-    against = (tests.select("item_id", "length", _weighted(F.col("item")).alias("item"), _fingerprint(F.col("item")).alias("item_print"))
+    # As output of a generator fingerprints are made once, not again to see that none is null.
+    blocks = windows.select("doc_id", "mark", "first_word", "length", F.inline(F.array(F.struct(
+        _weighted(F.col("window")).alias("window"), _fingerprint(F.col("window")).alias("print"))))).withColumn(
+            "b", F.explode(_blocks(F.col("print"), radius)))
+    against = (tests.select("item_id", "length", F.inline(F.array(F.struct(
+        _weighted(F.col("item")).alias("item"), _fingerprint(F.col("item")).alias("item_print")))))
                .withColumn("b", F.explode(_blocks(F.col("item_print"), radius))))
     common = F.size(F.array_intersect("window", "item"))
     return (blocks.join(against, ["length", "b"])

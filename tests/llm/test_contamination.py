@@ -73,6 +73,7 @@ def test_only_texts_that_share_words_with_an_item_are_moved(spark):
     assert [x["doc_id"] for x in found.collect()] == [200]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "xxhash64(text" not in plan and "text#" not in plan  # what is left to do starts from the parts that share words
+    assert "getbit" in plan and not [x for x in plan.splitlines() if "Filter" in x and "getbit" in x]  # fingerprints are made once
 
 
 def test_stages_keep_columns_of_any_name(spark, tmp_path):
